@@ -15,10 +15,10 @@ Fit: minimise -mean(ln L) + penalizer * (r^2 + alpha^2 + a^2 + b^2) over
 log-parameters, with t_x and T divided by the largest T (the penalty sees
 that scaled alpha; alpha is reported unscaled). Customers are first grouped
 by distinct (x, t_x, T), which bounds the table by the calendar, not by the
-customer count. Each Newton iteration is one Spark aggregation that
-evaluates the loss on a 33-point finite-difference stencil (gradient and
-Hessian), and one more that tries several step lengths at once. Only the
-four parameters and the stencil values reach the driver.
+customer count. Each Newton iteration is one Spark job that evaluates the
+loss on a 33-point finite-difference stencil (gradient and Hessian) around
+the current point; a step that raises the loss is halved and retried. Only
+the four parameters and the stencil values reach the driver.
 """
 
 from __future__ import annotations
@@ -39,6 +39,7 @@ START = 0.1
 STEP = 1e-4
 MAX_ITER = 200
 LOG_BOUNDS = (-25.0, 12.0)
+MAX_STEP = 3.0
 
 
 @dataclass(frozen=True)
@@ -182,12 +183,22 @@ def fit_bgnbd(rfm: DataFrame, penalizer: float = PENALIZER, max_iter: int = MAX_
     table, n, scale = fit_table(rfm)
     theta = np.full(4, math.log(START))
     h = STEP
-    steps = np.array([1.0, 0.5, 0.25, 0.1, 0.03, 0.01, 1e-3])
+    accepted = None  # (theta, objective, direction) of the last accepted point
+    shrink = 1.0
     f0 = None
     for it in range(1, max_iter + 1):
         f = _losses(table, _stencil(theta, h), n, penalizer)
-        if not np.all(np.isfinite(f)):
-            raise RuntimeError("BG/NBD loss is not finite near the current parameters")
+        worse = not np.all(np.isfinite(f)) or (
+            accepted is not None and f[0] > accepted[1] + 1e-12 * abs(accepted[1]))
+        if worse:
+            if accepted is None:
+                raise RuntimeError("BG/NBD loss is not finite at the starting parameters")
+            # The step overshot: retry half of it from the last accepted point.
+            shrink *= 0.5
+            if shrink < 1e-8:
+                raise RuntimeError("BG/NBD fit stalled before converging")
+            theta = np.clip(accepted[0] + shrink * accepted[2], *LOG_BOUNDS)
+            continue
         f0, g, H = _derivatives(f, h)
         if np.max(np.abs(g)) < tol:
             break
@@ -195,19 +206,11 @@ def fit_bgnbd(rfm: DataFrame, penalizer: float = PENALIZER, max_iter: int = MAX_
         floor = max(1e-8, 1e-6 * float(np.max(np.abs(eigval))))
         eigval = np.maximum(np.abs(eigval), floor)
         direction = -eigvec @ ((eigvec.T @ g) / eigval)
-        cands = [np.clip(theta + s * direction, *LOG_BOUNDS) for s in steps]
-        fc = _losses(table, cands, n, penalizer)
-        best = int(np.argmin(fc))
-        if not fc[best] < f0:
-            if np.max(np.abs(g)) < 1e-5:
-                break
-            # Newton made no progress: fall back to a small gradient step.
-            cands = [np.clip(theta - s * g, *LOG_BOUNDS) for s in steps]
-            fc = _losses(table, cands, n, penalizer)
-            best = int(np.argmin(fc))
-            if not fc[best] < f0:
-                raise RuntimeError("BG/NBD fit stalled before converging")
-        theta = cands[best]
+        length = float(np.linalg.norm(direction))
+        if length > MAX_STEP:
+            direction *= MAX_STEP / length
+        accepted, shrink = (theta, f0, direction), 1.0
+        theta = np.clip(theta + direction, *LOG_BOUNDS)
     else:
         raise RuntimeError(f"BG/NBD fit did not converge in {max_iter} iterations")
     r, al, a, b = (float(v) for v in np.exp(theta))

@@ -234,11 +234,23 @@ def drift_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- report and metrics
 
-def _run_metrics(spark: SparkSession, data_dir: str, run_id: str) -> DataFrame:
-    drift_t = _drift_table(spark, data_dir)
-    status = segment_status(spark, data_dir)
+def run_parts(spark: SparkSession, data_dir: str, out: str) -> dict[str, DataFrame]:
+    """Compute the run's small result tables once and store them below ``out``.
+
+    The report, the metrics log and the CSV all read these stored tables, so
+    no branch is computed twice.
+    """
+    return {
+        "drift": sinks.write_table(_drift_table(spark, data_dir), f"{out}/drift"),
+        "status": sinks.write_table(segment_status(spark, data_dir), f"{out}/segment_status"),
+        "silhouette": sinks.write_table(segment_silhouette(spark, data_dir), f"{out}/silhouette"),
+        "meta": sinks.write_table(monitoring_batch_metadata(spark, data_dir), f"{out}/batch"),
+    }
+
+
+def metrics_from(parts: dict[str, DataFrame], run_id: str) -> DataFrame:
+    drift_t, status, sil = parts["drift"], parts["status"], parts["silhouette"]
     verdict = segments.model_verdict(status)
-    sil = segment_silhouette(spark, data_dir)
     return (sinks.as_metrics(drift_t, run_id, "drift", "feature", "kl_divergence", "drift")
             .unionByName(sinks.as_metrics(drift_t, run_id, "drift_p", "feature", "ks_p_value"))
             .unionByName(sinks.as_metrics(sil.withColumn("metric", F.lit("accuracy")), run_id,
@@ -252,26 +264,25 @@ def monitoring_metrics_log(spark: SparkSession, data_dir: str, run_id: str | Non
                            metrics_dir: str | None = None) -> DataFrame:
     """Append this run's metrics to the metrics table and return them."""
     run_id = run_id or sinks.new_run_id()
-    out = metrics_dir or f"{run_dir(spark, 'monitoring_metrics')}/metrics"
-    sinks.write_metrics(_run_metrics(spark, data_dir, run_id), out)
-    return spark.read.parquet(out).where(F.col("run_id") == run_id)
+    out = run_dir(spark, "monitoring_metrics", run_id)
+    metrics = metrics_dir or f"{out}/metrics"
+    sinks.write_metrics(metrics_from(run_parts(spark, data_dir, out), run_id), metrics)
+    return spark.read.parquet(metrics).where(F.col("run_id") == run_id)
 
 
-def build_monitoring_report(spark: SparkSession, data_dir: str, run_ts=RUN_TS) -> DataFrame:
-    meta = monitoring_batch_metadata(spark, data_dir)
-    sil = segment_silhouette(spark, data_dir)
-    status = segment_status(spark, data_dir)
+def report_from(parts: dict[str, DataFrame], run_ts=RUN_TS) -> DataFrame:
+    """The one-row report from the stored run tables (each a one-row or
+    few-row table, placed side by side with scalar subqueries)."""
+    status, drift_t = parts["status"], parts["drift"]
     verdict = segments.model_verdict(status)
-    kl = kl_drift(spark, data_dir)
     texts = status.agg(*[F.max(F.when(F.col("segment") == s, F.col("characteristics"))).alias(
         f"cluster_{s.lower()}") for s in ["DIGITAL", "NON_DIGITAL", "SELECTIVELY_ENGAGED",
                                           "PRO_KNOWLEDGE", "NOT_ENGAGED"]])
-    kls = kl.agg(*[F.max(F.when(F.col("feature") == f, F.col("kl_divergence"))).alias(f) for f in FEATURES])
-    # Every part is a one-row aggregate; scalar subqueries put them side by side.
-    one = meta.select("month", "model_version")
-    return one.select(
+    kls = drift_t.agg(*[F.max(F.when(F.col("feature") == f, F.col("kl_divergence"))).alias(f)
+                        for f in FEATURES])
+    return parts["meta"].select(
         "month",
-        sil.select("accuracy").scalar().alias("accuracy"),
+        parts["silhouette"].select("accuracy").scalar().alias("accuracy"),
         *[texts.select(c).scalar().alias(c) for c in texts.columns],
         F.lit("KL(P||Q)").alias("drift_test"),
         *[kls.select(f).scalar().alias(f) for f in FEATURES],
@@ -285,7 +296,8 @@ def monitoring_report(spark: SparkSession, data_dir: str, run_ts=RUN_TS, out_dir
     """Write the one-row report as a headed CSV, log the run's metrics, return the report."""
     run_id = run_id or sinks.new_run_id()
     out = out_dir or run_dir(spark, "monitoring_report", run_id)
-    report = sinks.write_table(build_monitoring_report(spark, data_dir, run_ts), f"{out}/report")
+    parts = run_parts(spark, data_dir, f"{out}/parts")
+    report = sinks.write_table(report_from(parts, run_ts), f"{out}/report")
     sinks.write_csv(report, f"{out}/report_csv")
-    sinks.write_metrics(_run_metrics(spark, data_dir, run_id), f"{out}/metrics")
+    sinks.write_metrics(metrics_from(parts, run_id), f"{out}/metrics")
     return report
