@@ -85,7 +85,3 @@ def customer_source_ids(filtered_lines: DataFrame) -> DataFrame:
                     .select("country", "customer_id", "source_customer_id").distinct())
     return (distinct_ids.groupBy("country", "customer_id")
             .agg(F.array_sort(F.collect_list("source_customer_id")).alias("source_customer_ids")))
-
-
-def with_weeks(ledger: DataFrame) -> DataFrame:
-    return ledger.withColumn("week", F.trunc("bill_date", "week"))

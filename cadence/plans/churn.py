@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.dates import as_date, as_timestamp, model_version_label
+from cadence.functions.dates import as_timestamp, model_version_label
 from cadence.functions.numeric import safe_ratio
 from cadence.operators import bgnbd, features, ledger as led, rfm as rfm_ops, tenants
 from cadence.operators.common import broadcast_if_small
@@ -54,17 +54,14 @@ class ChurnData:
     obs_end: Column
 
 
-def churn_data(spark: SparkSession, data_dir: str, as_of=AS_OF, ledger_max_date=None) -> ChurnData:
+def churn_data(spark: SparkSession, data_dir: str, as_of=AS_OF) -> ChurnData:
     """Tenant filter -> closed months -> invoices -> ledger (by customer)."""
     lines = tables.invoice_lines(spark, data_dir)
     tokens = tenants.tenant_tokens(tables.tenant_countries(spark, data_dir))
     on_list = tenants.on_own_list(lines, tokens)
     closed = led.closed_months(on_list, as_of)
     invoices = led.invoice_totals(closed)
-    ledger = led.daily_ledger(invoices)
-    if ledger_max_date is not None:
-        ledger = ledger.where(F.col("bill_date") <= ledger_max_date)
-    ledger = led.by_customer(ledger)
+    ledger = led.by_customer(led.daily_ledger(invoices))
     return ChurnData(lines, tokens, on_list, closed, invoices, ledger, led.observation_end(ledger))
 
 
