@@ -30,3 +30,39 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def conform(df: DataFrame, rename: dict[str, str] | None = None, drop: list[str] | None = None,
+            order: list[str] | None = None) -> DataFrame:
+    """Rename, drop and order columns (missing names in ``order`` are an error)."""
+    out = df.withColumnsRenamed(rename or {})
+    if drop:
+        out = out.drop(*drop)
+    if order:
+        missing = [c for c in order if c not in out.columns]
+        if missing:
+            raise ValueError(f"columns {missing} are missing")
+        out = out.select(*order)
+    return out
+
+
+def union_feeds(*dfs: DataFrame) -> DataFrame:
+    """Bag union by column name; a column missing from a feed becomes null."""
+    if not dfs:
+        raise ValueError("no feeds to union")
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def preview(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (a per-partition top-n, then a merge)."""
+    return df.orderBy(*[F.asc_nulls_last(c) for c in order_by]).limit(n)
+
+
+def filter_audit(df: DataFrame, keep) -> DataFrame:
+    """Rows before a filter, kept and dropped, in one aggregation."""
+    kept = F.count_if(F.coalesce(keep, F.lit(False)))
+    return df.agg(F.count(F.lit(1)).alias("rows_before"), kept.alias("rows_kept")) \
+        .withColumn("rows_dropped", F.col("rows_before") - F.col("rows_kept"))

@@ -100,6 +100,11 @@ def multi_country_customers(ledger: DataFrame) -> DataFrame:
             .where(F.size("countries") >= 2))
 
 
+def active(df: DataFrame, max_weeks: float = 52) -> DataFrame:
+    """Rows seen within ``max_weeks`` weeks (364 days kept, 365 dropped)."""
+    return df.where(F.col("last_seen_since_in_weeks") <= max_weeks)
+
+
 def overdue_customers(ledger: DataFrame, obs_end: Column, max_weeks: float = 52) -> DataFrame:
     """Active customers whose weeks since last purchase exceed their mean gap."""
     seen = last_seen(ledger, obs_end)

@@ -39,6 +39,11 @@ def rfm_summary(ledger: DataFrame, obs_end: Column) -> DataFrame:
         monetary.cast("decimal(38,6)").alias("monetary_value"))
 
 
+def repeat_buyers(rfm: DataFrame) -> DataFrame:
+    """Customers with at least one repeat purchase week."""
+    return rfm.where(F.col("frequency") > 0)
+
+
 def is_eligible(min_frequency: int = MIN_FREQUENCY, min_recency: int = MIN_RECENCY) -> Column:
     return (F.col("frequency") >= min_frequency) & (F.col("recency") >= min_recency)
 

@@ -116,6 +116,24 @@ def model_verdict(status: DataFrame) -> DataFrame:
                 .alias("model_performance"), "misclassified")
 
 
+def encode_labels(df: DataFrame, col: str = "segment", out: str = "label_index") -> DataFrame:
+    """Segment names to 0..k-1 in sorted order (MLlib StringIndexer, alphabetical)."""
+    from pyspark.ml.feature import StringIndexer
+
+    indexer = StringIndexer(inputCol=col, outputCol=out, stringOrderType="alphabetAsc", handleInvalid="keep")
+    return indexer.fit(df).transform(df)
+
+
+def filter_segments(df: DataFrame, include: list[str] | None = None,
+                    exclude: list[str] | None = None) -> DataFrame:
+    """Keep the listed segments, or leave the listed ones out."""
+    if include is not None:
+        df = df.where(F.col("segment").isin(include))
+    if exclude is not None:
+        df = df.where(~F.col("segment").isin(exclude) | F.col("segment").isNull())
+    return df
+
+
 def engaged_rows(scored_prepared: DataFrame) -> DataFrame:
     return with_indicators(scored_prepared.where(F.col("segment").isin(ENGAGED_SEGMENTS)))
 

@@ -52,6 +52,7 @@ class ChurnData:
     invoices: DataFrame
     ledger: DataFrame
     obs_end: Column
+    source_ids: DataFrame | None = None
 
 
 def churn_data(spark: SparkSession, data_dir: str, as_of=AS_OF) -> ChurnData:
@@ -206,7 +207,7 @@ def prepare_transactions(spark: SparkSession, data_dir: str, as_of=AS_OF,
     sinks.write_table(led.customer_source_ids(d.on_list), f"{out}/customers")
     ledger = led.by_customer(ledger)
     rfm = rfm_ops.rfm_summary(ledger, led.observation_end(ledger))
-    stored = sinks.write_table(rfm.where(F.col("frequency") > 0), f"{out}/rfm")
+    stored = sinks.write_table(rfm_ops.repeat_buyers(rfm), f"{out}/rfm")
     ledger_stage_counts(spark, data_dir, as_of, metrics_dir=f"{out}/metrics", run_id=run_id)
     return stored
 
@@ -297,7 +298,7 @@ def rfm_drift_between_runs(spark: SparkSession, data_dir: str, as_of_before="202
                            as_of_after=AS_OF) -> DataFrame:
     """KL divergence of each repeat-buyer RFM feature between two runs."""
     def side(as_of, name):
-        rfm = rfm_summary(spark, data_dir, as_of).where(F.col("frequency") > 0)
+        rfm = rfm_ops.repeat_buyers(rfm_summary(spark, data_dir, as_of))
         return drift.long_values(rfm, ["frequency", "recency", "tenure"], name)
 
     long = side(as_of_before, drift.BASELINE).unionByName(side(as_of_after, drift.CURRENT))
@@ -308,8 +309,8 @@ def rfm_drift_between_runs(spark: SparkSession, data_dir: str, as_of_before="202
 
 def _report_rows(scores: DataFrame, d: ChurnData) -> DataFrame:
     """(country, customer_id, ids) of scored customers seen within 52 weeks."""
-    ids = led.customer_source_ids(d.on_list)
-    seen = features.last_seen(d.ledger, d.obs_end).where(F.col("last_seen_since_in_weeks") <= ACTIVE_WEEKS)
+    ids = d.source_ids if d.source_ids is not None else led.customer_source_ids(d.on_list)
+    seen = features.active(features.last_seen(d.ledger, d.obs_end), ACTIVE_WEEKS)
     return (ids.join(scores, "customer_id").join(seen, "customer_id"))
 
 
@@ -398,8 +399,13 @@ def weekly_churn_refresh(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts
     run_id = sinks.new_run_id()
     out = out_dir or run_dir(spark, "weekly_churn_refresh", run_id)
     prepare_transactions(spark, data_dir, as_of, out_dir=f"{out}/prepared", run_id=run_id)
-    scores, d = _scores(spark, data_dir, as_of)
-    sinks.write_table(scores, f"{out}/scores")
+    # Continue from the stored ledger and customer tables instead of the raw lines.
+    raw = churn_data(spark, data_dir, as_of)
+    ledger = led.by_customer(spark.read.parquet(f"{out}/prepared/ledger"))
+    d = ChurnData(raw.lines, raw.tokens, raw.on_list, raw.closed, raw.invoices, ledger,
+                  led.observation_end(ledger), spark.read.parquet(f"{out}/prepared/customers"))
+    elig = rfm_ops.eligible(rfm_ops.rfm_summary(ledger, d.obs_end)).persist()
+    scores = sinks.write_table(bgnbd.score(elig, bgnbd.fit_bgnbd(elig), HORIZON_WEEKS), f"{out}/scores")
     report = build_report(scores, d, run_ts)
     routed = report.join(_owners(d), "country").select("tenant", *REPORT_COLUMNS)
     appended = publish_report(spark, routed, f"{out}/tenant_tables", run_id=run_id)
