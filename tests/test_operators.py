@@ -317,3 +317,33 @@ def test_classification_report(spark):
     rep = {r["row_label"]: r for r in classify.classification_report(df).collect()}
     assert rep["1"]["precision"] == 0.5 and rep["1"]["recall"] == 0.5 and rep["1"]["support"] == 2
     assert rep["accuracy"]["f1"] == 0.6 and rep["weighted avg"]["support"] == 5
+
+
+def direct_expected(x, tx, T, t, r, al, a, b, terms=20000):
+    """The expected-purchase formula with the textbook 2F1 series (no transformation)."""
+    z = t / (al + T + t)
+    A, B, C = r + x, b + x, a + b + x - 1
+    term, total = 1.0, 1.0
+    for j in range(terms):
+        term *= (A + j) * (B + j) / ((C + j) * (j + 1)) * z
+        total += term
+        if term < 1e-18 * total:
+            break
+    alive = 1.0 / (1.0 + (a / (b + x - 1)) * ((al + T) / (al + tx)) ** (r + x)) if x > 0 else 1.0
+    return (a + b + x - 1) / (a - 1) * (1 - ((al + T) / (al + T + t)) ** (r + x) * total) * alive
+
+
+def test_expected_purchases_match_direct_series(spark, data_dirs):
+    import os
+
+    from cadence.plans import churn
+
+    data_dir = os.path.join(data_dirs, "sf0.01")
+    got = {r["customer_id"]: r["expected_purchases"]
+           for r in churn.expected_purchases_fixed(spark, data_dir).collect()}
+    elig = rfm.eligible(churn.rfm_summary(spark, data_dir)).collect()
+    p = churn.FIXED_PARAMS
+    assert len(got) == len(elig) > 0
+    for row in elig:
+        want = direct_expected(row["frequency"], row["recency"], row["tenure"], 12, p.r, p.alpha, p.a, p.b)
+        assert abs(got[row["customer_id"]] - want) <= 1e-7 * max(1.0, abs(want))
