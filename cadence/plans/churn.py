@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -213,7 +214,16 @@ def prepare_transactions(spark: SparkSession, data_dir: str, as_of=AS_OF,
 
 
 def _fit(spark: SparkSession, data_dir: str, as_of) -> tuple[DataFrame, bgnbd.BgNbdParams, ChurnData]:
-    d = churn_data(spark, data_dir, as_of)
+    """Eligible customers, fitted parameters and the run's stages.
+
+    The ledger is persisted: the fit, the scores and every report feature
+    read it, and it is far smaller than the raw lines it comes from (lost
+    blocks are recomputed from its lineage).
+    """
+    raw = churn_data(spark, data_dir, as_of)
+    kept = raw.ledger.persist(StorageLevel.MEMORY_AND_DISK)
+    d = ChurnData(raw.lines, raw.tokens, raw.on_list, raw.closed, raw.invoices, kept,
+                  led.observation_end(kept))
     rfm = rfm_ops.rfm_summary(d.ledger, d.obs_end)
     elig = rfm_ops.eligible(rfm).persist()
     return elig, bgnbd.fit_bgnbd(elig), d
@@ -330,7 +340,8 @@ def build_report(scores: DataFrame, d: ChurnData, run_ts=RUN_TS) -> DataFrame:
               .join(features.average_monthly_sales(d.ledger).select("customer_id", "avg_monthly_sale"),
                     "customer_id", "left")
               .join(features.monthly_breakup(d.ledger, d.obs_end), "customer_id", "left")
-              .join(broadcast_if_small(versions), "country", "left"))
+              # One row per ledger country: adaptive execution broadcasts it once measured.
+              .join(versions, "country", "left"))
     return report.select(
         "country", "customer_id",
         F.array_join("source_customer_ids", ",").alias("source_customer_ids"),
