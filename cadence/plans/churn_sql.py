@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the churn and feed-audit jobs.
+"""Expected-rows SQL (DuckDB dialect) for the churn and feed-audit jobs.
 
 Each constant states, over the raw tables registered as views under their
 own names, what the Spark job of the same name returns for the default run

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the fraud data jobs (split ratio 0.25,
+"""Expected-rows SQL (DuckDB dialect) for the fraud data jobs (split ratio 0.25,
 seed 42), over ``card_transactions`` registered as a view."""
 
 FRAUD_SPLIT = """

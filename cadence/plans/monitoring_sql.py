@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the monitoring jobs, over the raw
+"""Expected-rows SQL (DuckDB dialect) for the monitoring jobs, over the raw
 engagement tables registered as views under their own names."""
 
 # Scored rows with rates, buckets and decoded segment.

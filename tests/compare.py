@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark job's rows with reference SQL run in DuckDB."""
+"""Helpers that compare a Spark job's rows with expected-rows SQL run in DuckDB."""
 
 from __future__ import annotations
 

@@ -347,3 +347,12 @@ def test_expected_purchases_match_direct_series(spark, data_dirs):
     for row in elig:
         want = direct_expected(row["frequency"], row["recency"], row["tenure"], 12, p.r, p.alpha, p.a, p.b)
         assert abs(got[row["customer_id"]] - want) <= 1e-7 * max(1.0, abs(want))
+
+
+def test_feature_with_one_empty_side_is_null(spark):
+    rows = [("f", "baseline", 1.0, 1), ("f", "baseline", 2.0, 1), ("g", "baseline", 1.0, 1), ("g", "current", 3.0, 1)]
+    long = spark.createDataFrame(rows, "feature string, side string, value double, w bigint")
+    kl = {r["feature"]: r["kl_divergence"] for r in drift.kl_divergence(long).collect()}
+    ks = {r["feature"]: (r["d"], r["ks_p_value"]) for r in drift.ks_test(long).collect()}
+    assert kl["f"] is None and kl["g"] is not None
+    assert ks["f"] == (None, None) and ks["g"][0] == 1.0

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB running it,
+"""Every job that has expected-rows SQL returns the same rows as DuckDB running it,
 on the sf0.01 tables and on the small tables with nulls, copies and repeated keys."""
 
 import os
@@ -21,7 +21,7 @@ def job_for(name):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, data_dirs, folder, name):
+def test_matches_expected_sql(spark, data_dirs, folder, name):
     data_dir = os.path.join(data_dirs, folder)
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} tables")
