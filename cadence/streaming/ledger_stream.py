@@ -78,6 +78,7 @@ def invoice_totals_stream(spark: SparkSession, source: str, schema: T.StructType
             *INVOICE_KEY, "bill_date",
             F.coalesce("net_sales_amount", F.lit(0)).cast("decimal(28,2)").alias("net_sales_amount"),
             F.coalesce("net_sales_units", F.lit(0)).cast("long").alias("net_sales_units")), batch_id)
+        table.maybe_compact(batch_id)
 
     _run(totals.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/_checkpoints/invoices")
     return table
@@ -161,6 +162,8 @@ def ledger_stream(spark: SparkSession, source: str, schema: T.StructType, tenant
         merged = (touched.join(last, "customer_id", "left")
                   .withColumn("live", F.col("last_purchase_date").isNotNull()))
         customers.upsert_batch(merged, batch_id)
+        ledger.maybe_compact(batch_id)
+        customers.maybe_compact(batch_id)
 
     _run(sums.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/_checkpoints/ledger")
     return ledger, customers
@@ -175,6 +178,7 @@ def segment_counts_stream(spark: SparkSession, source: str, schema: T.StructType
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert_batch(batch, batch_id)
+        table.maybe_compact(batch_id)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/_checkpoints/segments")
     return table

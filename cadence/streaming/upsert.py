@@ -45,13 +45,22 @@ class KeyedTable:
             .write.mode("append").parquet(f"{self.root}/_commits")
 
     def _paths(self) -> list[str]:
-        # One committed attempt per batch since the last snapshot: a short list.
+        """The latest snapshot (if any) and one committed attempt per later batch."""
         commits = self._commits()
-        last = commits.where(F.col("snapshot")).agg(F.max("batch_id")).first()[0]
-        if last is not None:
-            commits = commits.where(F.col("batch_id") >= last)
-        chosen = commits.groupBy("batch_id").agg(F.min("path").alias("path"))
-        return [r["path"] for r in chosen.collect()]
+        snaps = commits.where(F.col("snapshot")).orderBy(F.desc("batch_id"), "path").limit(1).collect()
+        paths = []
+        if snaps:
+            last = snaps[0]["batch_id"]
+            paths.append(snaps[0]["path"])
+            commits = commits.where(F.col("batch_id") > last)
+        # One committed attempt per batch since the snapshot: a short list.
+        chosen = commits.where(~F.col("snapshot")).groupBy("batch_id").agg(F.min("path").alias("path"))
+        return paths + [r["path"] for r in chosen.collect()]
+
+    def maybe_compact(self, batch_id: int, every: int = 50) -> None:
+        """Fold the change log into a snapshot after every ``every`` batches."""
+        if (batch_id + 1) % every == 0:
+            self.compact(batch_id)
 
     def current(self, schema: DataFrame | None = None) -> DataFrame:
         """Latest committed row per key (deleted keys left out)."""
@@ -70,7 +79,7 @@ class KeyedTable:
         return latest
 
     def compact(self, batch_id: int) -> None:
-        """Write the current table as batch ``batch_id`` (at or above the last
+        """Write the current table as a snapshot at ``batch_id`` (the latest
         committed batch) so later reads start from it."""
         snapshot = self.current()
         if self.live:

@@ -99,3 +99,13 @@ def test_streaming_ledger_handles_late_and_repeated_lines(spark):
     totals = ledger_stream.invoice_totals_stream(spark, source, schema, tenants, "2024-07-22", root)
     got = {r["bill_number"]: r["net_sales_amount"] for r in totals.current().collect()}
     assert got == {1: Decimal("-30.00"), 2: Decimal("20.00"), 3: Decimal("25.00")}
+
+
+def test_compaction_at_a_regular_batch_keeps_every_key(spark):
+    table = KeyedTable(spark, run_dir(spark, "test_keyed_same"), ["k"], live="live")
+    schema = "k string, v bigint, live boolean"
+    table.upsert_batch(spark.createDataFrame([("a", 1, True), ("b", 2, True)], schema), 0)
+    table.upsert_batch(spark.createDataFrame([("b", 3, True)], schema), 1)
+    table.compact(1)
+    table.upsert_batch(spark.createDataFrame([("c", 4, True), ("a", 0, False)], schema), 2)
+    assert sorted(tuple(r) for r in table.current().collect()) == [("b", 3), ("c", 4)]
