@@ -21,7 +21,7 @@ from cadence.functions.numeric import safe_ratio
 from cadence.operators import bgnbd, features, ledger as led, rfm as rfm_ops, tenants
 from cadence.operators.common import broadcast_if_small
 from cadence.operators import drift
-from cadence.session import run_dir
+from cadence.session import metrics_table, run_dir
 from cadence.sources import sinks, tables
 
 AS_OF = "2024-07-22"
@@ -115,9 +115,9 @@ def ledger_stage_counts(spark: SparkSession, data_dir: str, as_of=AS_OF,
               .unionByName(stage("repeat", rfm, F.col("frequency") > 0))
               .unionByName(stage("eligible", rfm, rfm_ops.is_eligible())))
     run_id = run_id or sinks.new_run_id()
-    out = metrics_dir or f"{run_dir(spark, 'ledger_stage_counts', run_id)}/metrics"
-    stored = sinks.write_table(counts, f"{out}_stages/{run_id}")
-    sinks.write_metrics(sinks.as_metrics(stored, run_id, "ledger_stage", "stage", number="row_count"), out)
+    stored = sinks.write_table(counts, f"{run_dir(spark, 'ledger_stage_counts', run_id)}/stages")
+    sinks.write_metrics(sinks.as_metrics(stored, run_id, "ledger_stage", "stage", number="row_count"),
+                        metrics_dir or metrics_table(spark, "churn"))
     return stored
 
 
@@ -202,6 +202,11 @@ def prepare_transactions(spark: SparkSession, data_dir: str, as_of=AS_OF,
     """Write ledger, customer and RFM tables and the stage counts; return RFM
     rows of repeat buyers."""
     out = out_dir or run_dir(spark, "prepare_transactions", run_id)
+    # Feed checks first: their counts are stored before the cleaning runs.
+    from cadence.plans import audits
+
+    sinks.write_table(audits.invoice_schema_validation(spark, data_dir, as_of), f"{out}/input_checks")
+    sinks.write_table(audits.feed_country_audit(spark, data_dir), f"{out}/feed_countries")
     d = churn_data(spark, data_dir, as_of)
     ledger = sinks.write_table(d.ledger.select(
         "country", "customer_id", "bill_date", "net_sales_amount", "net_sales_units"), f"{out}/ledger")
@@ -209,7 +214,7 @@ def prepare_transactions(spark: SparkSession, data_dir: str, as_of=AS_OF,
     ledger = led.by_customer(ledger)
     rfm = rfm_ops.rfm_summary(ledger, led.observation_end(ledger))
     stored = sinks.write_table(rfm_ops.repeat_buyers(rfm), f"{out}/rfm")
-    ledger_stage_counts(spark, data_dir, as_of, metrics_dir=f"{out}/metrics", run_id=run_id)
+    ledger_stage_counts(spark, data_dir, as_of, run_id=run_id)
     return stored
 
 

@@ -17,7 +17,7 @@ from cadence.functions.dates import as_timestamp, period_label
 from cadence.functions.engagement import INDICATOR_NAMES, with_engagement_rates
 from cadence.operators import drift, segments
 from cadence.operators.common import broadcast_if_small
-from cadence.session import run_dir
+from cadence.session import metrics_table, run_dir
 from cadence.sources import sinks, tables
 from cadence.sources.tables import ENGAGEMENT_COUNTS
 
@@ -179,9 +179,9 @@ def drift_report(spark: SparkSession, data_dir: str, alpha: float = ALPHA,
                  metrics_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """KL, KS p-value and drift flag per feature; logs one metrics row per feature."""
     run_id = run_id or sinks.new_run_id()
-    out = metrics_dir or f"{run_dir(spark, 'drift_report', run_id)}/metrics"
-    table = sinks.write_table(_drift_table(spark, data_dir, alpha), f"{out}_drift/{run_id}")
-    sinks.write_metrics(sinks.as_metrics(table, run_id, "drift", "feature", "kl_divergence", "drift"), out)
+    table = sinks.write_table(_drift_table(spark, data_dir, alpha), f"{run_dir(spark, 'drift_report', run_id)}/drift")
+    sinks.write_metrics(sinks.as_metrics(table, run_id, "drift", "feature", "kl_divergence", "drift"),
+                        metrics_dir or metrics_table(spark, "monitoring"))
     return table
 
 
@@ -240,6 +240,8 @@ def run_parts(spark: SparkSession, data_dir: str, out: str) -> dict[str, DataFra
     The report, the metrics log and the CSV all read these stored tables, so
     no branch is computed twice.
     """
+    # Input checks first: the counts are stored before any drift or segment step runs.
+    sinks.write_table(engagement_input_validation(spark, data_dir), f"{out}/input_checks")
     return {
         "drift": sinks.write_table(_drift_table(spark, data_dir), f"{out}/drift"),
         "status": sinks.write_table(segment_status(spark, data_dir), f"{out}/segment_status"),
@@ -265,7 +267,7 @@ def monitoring_metrics_log(spark: SparkSession, data_dir: str, run_id: str | Non
     """Append this run's metrics to the metrics table and return them."""
     run_id = run_id or sinks.new_run_id()
     out = run_dir(spark, "monitoring_metrics", run_id)
-    metrics = metrics_dir or f"{out}/metrics"
+    metrics = metrics_dir or metrics_table(spark, "monitoring")
     sinks.write_metrics(metrics_from(run_parts(spark, data_dir, out), run_id), metrics)
     return spark.read.parquet(metrics).where(F.col("run_id") == run_id)
 
@@ -299,5 +301,5 @@ def monitoring_report(spark: SparkSession, data_dir: str, run_ts=RUN_TS, out_dir
     parts = run_parts(spark, data_dir, f"{out}/parts")
     report = sinks.write_table(report_from(parts, run_ts), f"{out}/report")
     sinks.write_csv(report, f"{out}/report_csv")
-    sinks.write_metrics(metrics_from(parts, run_id), f"{out}/metrics")
+    sinks.write_metrics(metrics_from(parts, run_id), metrics_table(spark, "monitoring"))
     return report

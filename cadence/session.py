@@ -67,3 +67,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A new folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/cadence/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def metrics_table(spark: SparkSession, name: str) -> str:
+    """The append-only metrics table ``name`` below the shared folder.
+
+    Every run appends to the same table, so earlier runs stay readable.
+    """
+    return f"{shared_dir(spark)}/cadence/metrics/{name}"
