@@ -356,3 +356,19 @@ def test_feature_with_one_empty_side_is_null(spark):
     ks = {r["feature"]: (r["d"], r["ks_p_value"]) for r in drift.ks_test(long).collect()}
     assert kl["f"] is None and kl["g"] is not None
     assert ks["f"] == (None, None) and ks["g"][0] == 1.0
+
+
+def test_split_with_many_copies_of_one_key(spark):
+    import hashlib
+    from collections import Counter
+
+    rows = [(i, 0) for i in range(300)] + [(7, 0)] * 500 + [(1000 + i, 1) for i in range(40)]
+    df = spark.createDataFrame(rows, "txn_id bigint, label int").repartition(6)
+    got = Counter((r["txn_id"], r["split"]) for r in classify.stratified_split(df, ratio=0.25).collect())
+    quotas = classify.split_quotas({0: 800, 1: 40}, 0.25)
+    want = Counter()
+    for label in (0, 1):
+        ranked = sorted((r for r in rows if r[1] == label), key=lambda r: hashlib.md5(f"42:{r[0]}".encode()).hexdigest())
+        for i, (txn, _) in enumerate(ranked):
+            want[(txn, "test" if i < quotas[label] else "train")] += 1
+    assert got == want
