@@ -61,8 +61,10 @@ def test_keyed_table_upsert_delete_and_compact(spark):
     table = KeyedTable(spark, run_dir(spark, "test_keyed"), ["k"], live="live")
     schema = "k string, v bigint, live boolean"
     table.upsert_batch(spark.createDataFrame([("a", 1, True), ("b", 2, True)], schema), 0)
-    table.upsert_batch(spark.createDataFrame([("a", 5, True), ("b", 0, False)], schema), 1)
-    table.upsert_batch(spark.createDataFrame([("a", 5, True)], schema), 1)  # a replayed batch
+    batch_one = [("a", 5, True), ("b", 0, False)]
+    table.upsert_batch(spark.createDataFrame(batch_one, schema), 1)
+    # A replayed micro-batch carries the same rows under the same batch id.
+    table.upsert_batch(spark.createDataFrame(batch_one, schema), 1)
     assert sorted(tuple(r) for r in table.current().collect()) == [("a", 5)]
     table.compact(2)
     table.upsert_batch(spark.createDataFrame([("c", 7, True)], schema), 3)
