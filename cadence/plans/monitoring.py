@@ -44,6 +44,15 @@ def drift_long(spark: SparkSession, data_dir: str, by: list[str] | None = None)
             .unionByName(drift.long_values(current(spark, data_dir), FEATURES, drift.CURRENT, by)))
 
 
+def drift_counts(spark: SparkSession, data_dir: str, by: list[str] | None = None) -> DataFrame:
+    """The long table collapsed to distinct values with their counts.
+
+    KL, KS and the histograms only need how often each value occurs, so this
+    table is bounded by the distinct values per feature, not by the rows.
+    """
+    return drift.compress(drift_long(spark, data_dir, by), by)
+
+
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.prepared(tables.engagement_scored(spark, data_dir))
 
@@ -150,17 +159,17 @@ def engagement_input_validation(spark: SparkSession, data_dir: str) -> DataFrame
 # ---------------------------------------------------------------- drift
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drift.histograms(drift_long(spark, data_dir)).select(
+    return drift.histograms(drift_counts(spark, data_dir)).select(
         "feature", "bin", "lower", "upper", "baseline_count", "current_count")
 
 
 def kl_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    kl = drift.kl_divergence(drift_long(spark, data_dir))
+    kl = drift.kl_divergence(drift_counts(spark, data_dir))
     return drift.complete(kl, None, FEATURES).select("feature", "kl_divergence")
 
 
 def ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    ks = drift.ks_test(drift_long(spark, data_dir))
+    ks = drift.ks_test(drift_counts(spark, data_dir))
     full = drift.complete(ks, None, FEATURES)
     return full.select("feature", "d", "ks_p_value",
                        F.coalesce("n_baseline", F.lit(0)).cast("long").alias("n_baseline"),
@@ -168,7 +177,8 @@ def ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _drift_table(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:
-    long = drift_long(spark, data_dir)
+    # Both tests read the same small table of value counts: keep it.
+    long = drift_counts(spark, data_dir).persist()
     flags = drift.drift_flags(drift.kl_divergence(long), drift.ks_test(long), alpha=alpha)
     return (drift.complete(flags, None, FEATURES)
             .withColumn("drift", F.coalesce("drift", F.lit("NOT_DETECTED")))
@@ -225,7 +235,7 @@ def drift_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     long = (drift.long_values(b.join(keep, "country", "left_semi"), FEATURES, drift.BASELINE, ["country"])
             .unionByName(drift.long_values(c.join(keep, "country", "left_semi"), FEATURES,
                                            drift.CURRENT, ["country"])))
-    kl = drift.kl_divergence(long, ["country"])
+    kl = drift.kl_divergence(drift.compress(long, ["country"]), ["country"])
     return (drift.complete(kl, both, FEATURES, ["country"])
             .select("country", "feature", "kl_divergence",
                     F.coalesce("n_baseline", F.lit(0)).cast("long").alias("n_baseline"),
