@@ -169,10 +169,15 @@ def overdue_customers(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFr
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    """Approximate distinct buyers per country and month (HyperLogLog++, 1% rsd)."""
+    """Approximate distinct buyers per country and month.
+
+    A mergeable HLL sketch per group (DataSketches, 2^14 buckets, about 0.8%
+    relative error); small groups stay in the sketch's exact list mode.
+    """
     d = churn_data(spark, data_dir, as_of)
+    sketch = F.hll_sketch_agg("customer_id", 14)
     return (d.ledger.groupBy("country", F.trunc("bill_date", "month").alias("month"))
-            .agg(F.approx_count_distinct("customer_id", rsd=0.01).cast("double").alias("approx_customers")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_customers")))
 
 
 def approx_invoice_amount_quantiles(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
