@@ -44,3 +44,23 @@ def test_approx_ks_within_tolerance(spark, data_dirs):
     exact = {r["feature"]: r["d"] for r in monitoring.ks_drift(spark, data_dir).collect()}
     for r in monitoring.approx_ks_drift(spark, data_dir).collect():
         assert abs(r["d_approx"] - exact[r["feature"]]) <= 0.01
+
+
+def test_pca_projection_matches_numpy(spark, data_dirs):
+    import numpy as np
+
+    from cadence.functions.engagement import INDICATOR_NAMES
+
+    data_dir = os.path.join(data_dirs, "sf0.01")
+    ind = monitoring.segment_indicators(spark, data_dir).collect()
+    X = np.array([[r[c] for c in INDICATOR_NAMES] for r in ind])
+    centred = X - X.mean(axis=0)
+    vals, vecs = np.linalg.eigh(centred.T @ centred / len(X))
+    top = vecs[:, np.argsort(-vals, kind="stable")[:2]]
+    proj = centred @ top
+    got = monitoring.pca_projection(spark, data_dir).collect()
+    assert len(got) == len(ind)
+    # Compare per row the squared norm of the two components (sign-free).
+    want = sorted(np.round((proj ** 2).sum(axis=1), 9))
+    have = sorted(round(r["pc1"] ** 2 + r["pc2"] ** 2, 9) for r in got)
+    assert np.allclose(want, have, atol=1e-8)
