@@ -30,20 +30,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-_READERS: dict[tuple, DataFrame] = {}
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str,
                columns: list[str] | None = None) -> DataFrame:
     """Load table ``name`` from ``data_dir``; check and keep ``columns``.
 
-    Input tables do not change during a run, so the reader (file listing
-    and Parquet schema, no data) is built once per session and path.
+    Files are listed anew on every call, so extracts that landed since the
+    last read of the same session are included.
     """
-    key = (spark.sparkContext.applicationId, table_path(data_dir, name))
-    if key not in _READERS:
-        _READERS[key] = spark.read.parquet(table_path(data_dir, name))
-    df = _READERS[key]
+    df = spark.read.parquet(table_path(data_dir, name))
     if columns:
         missing = [c for c in columns if c not in df.columns]
         if missing:
