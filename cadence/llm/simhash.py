@@ -143,8 +143,10 @@ def near_links(groups: DataFrame, distance: int = DISTANCE) -> DataFrame:
     ``groups`` (print, node) has each fingerprint once. Of links that only join
     what other links already connect, not all are returned.
     """
-    sample = groups.orderBy(F.xxhash64("print"), "print").limit(SAMPLE_ROWS).select("print").collect()
     rows = groups.count()
+    if rows < 2:
+        return groups.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    sample = groups.orderBy(F.xxhash64("print"), "print").limit(SAMPLE_ROWS).select("print").collect()
     parts = plan_parts(np.array([r[0] for r in sample], np.int64).view(np.uint64), rows, distance)
     probe = F.explode(F.array(*[
         F.struct(F.lit(i).alias("part"), F.lit(_signed(mask)).alias("mask"), F.lit(_signed(flip)).alias("flip"))

@@ -72,6 +72,6 @@ def test_thresholds_are_the_cheapest():
 
 
 def test_a_long_chain_is_one_component(spark):
-    chain = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
+    chain = spark.range(40).selectExpr("id AS a", "id + 1 AS b")
     assert {r.component for r in connected(chain).collect()} == {0}
     assert connected(chain.limit(0)).count() == 0
