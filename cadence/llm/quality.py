@@ -4,8 +4,8 @@ The model's n-grams are characters, so their number levels off as the corpus gro
 and the count tables stay small beside the text. Blocks of documents count their
 n-grams; the counts of trusted documents are summed and joined order by order into
 interpolated probabilities, one for each n-gram that any document has; and those go
-back to the blocks that asked for them. Per language, a quantile of the trusted
-documents' own perplexities is the limit for all.
+back to the blocks that asked for them. Per language, the limit for all comes from a
+quantile of the perplexities of trusted documents that the model hasn't read.
 """
 
 from __future__ import annotations
@@ -22,8 +22,11 @@ from cadence.sources.tables import read_table
 #: Characters in an n-gram, each with 16 bits of a long.
 ORDER = 4
 
-#: Share of a language's trusted documents whose perplexity is accepted.
-ACCEPTED = 0.995
+#: Every so many trusted documents stay out of the model and set the limits, as unread texts are always less expected.
+HELD_OUT = 4
+
+#: Share of a language's held-out documents that the limit accepts, and how far above it others may be.
+ACCEPTED, MARGIN = 0.995, 1.25
 
 BLOCK_CHARS = 16_000_000
 
@@ -118,17 +121,18 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Every row of ``docs`` (doc_id, text, lang): doc_id, lang, perplexity, threshold, keep.
 
-    A document is kept if its perplexity is at most the quantile ``ACCEPTED`` of the
-    trusted documents in its language (null is a language of its own), or if its language
-    has none. Texts without characters have a null perplexity and aren't kept. Repeated
+    A document is kept if its perplexity is at most ``MARGIN`` times the quantile ``ACCEPTED``
+    of the held-out trusted documents in its language (null is a language of its own), or if
+    its language has none. Texts without characters have a null perplexity and aren't kept. Repeated
     rows count and are kept like others; other columns are left out. Without trusted text all characters are
     equally likely; an empty table gives an empty one.
     """
+    held_out = F.pmod(F.xxhash64("doc_id", F.lit("limit")), F.lit(HELD_OUT)) == 0
     languages = docs.select("doc_id", "lang").distinct()
-    scored = checkpointed(perplexities(docs, trusted).join(
+    scored = checkpointed(perplexities(docs, trusted.where(~held_out)).join(
         languages.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id"))).drop("id"))
-    limits = (scored.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi").groupBy(F.col("lang").alias("of"))
-              .agg(F.percentile_approx("perplexity", ACCEPTED, 10_000).alias("threshold")))
+    limits = (scored.join(trusted.where(held_out).select("doc_id").distinct(), "doc_id", "left_semi").groupBy(F.col("lang").alias("of"))
+              .agg((MARGIN * F.percentile_approx("perplexity", ACCEPTED, 10_000)).alias("threshold")))
     keep = F.col("perplexity").isNotNull() & (F.col("threshold").isNull() | (F.col("perplexity") <= F.col("threshold")))
     return scored.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").select(
         "doc_id", "lang", "perplexity", "threshold", keep.alias("keep"))

@@ -32,6 +32,15 @@ PREFIX_LETTERS = (4, 5, 6)
 #: Features that one model keeps, by their association with its category, and documents that must have each.
 KEPT_FEATURES, LEAST_DOCUMENTS = 300, 5
 
+#: Least chi-square statistic of a kept feature, so that chance finds few among all words.
+LEAST_STRENGTH = 15.0
+
+#: Share of true positives that a threshold must reach on held-out rows; if none does, nothing is rejected.
+LEAST_PRECISION = 0.8
+
+#: Documents with a lower probability are never rejected.
+LEAST_PROBABILITY = 0.3
+
 RIDGE = 1.0
 
 _MARKS = string.punctuation + "¡¿«»“”„’…"
@@ -87,7 +96,7 @@ def _fit(rows: _Rows, earlier: np.ndarray, truth: np.ndarray, used: np.ndarray)
     strength = (hits - total * share) ** 2 / np.maximum(total * share * (1 - share), 1e-9)
     strength[total < LEAST_DOCUMENTS] = 0
     features = np.sort(np.argsort(-strength, kind="stable")[:KEPT_FEATURES])
-    features = features[strength[features] > 0]
+    features = features[strength[features] >= LEAST_STRENGTH]
     x, y = rows.table(features, earlier)[used], truth[used]
     weights = np.zeros(x.shape[1])
     penalty = np.full(x.shape[1], RIDGE)
@@ -103,15 +112,16 @@ def _fit(rows: _Rows, earlier: np.ndarray, truth: np.ndarray, used: np.ndarray)
 
 
 def _cut(truth: np.ndarray, probability: np.ndarray) -> float:
-    """The probability above which F1 is highest, halfway to the next lower one in log-odds."""
+    """The probability above which F1 is highest at enough precision, halfway to the next lower one in log-odds."""
     order = np.argsort(-probability, kind="stable")
     p, hits = probability[order], np.cumsum(truth[order])
     ends = np.flatnonzero(np.diff(p, append=-1))
+    ends = ends[hits[ends] >= LEAST_PRECISION * (ends + 1)] if len(ends) else ends
     if not len(ends) or not hits[-1]:
         return 1.0
     best = int(ends[np.argmax(2 * hits[ends] / (ends + 1 + hits[-1]))])
     z = np.log(np.clip(p[best:best + 2], 1e-9, 1 - 1e-9) / (1 - np.clip(p[best:best + 2], 1e-9, 1 - 1e-9)))
-    return float(_sigmoid(z.mean()))
+    return max(LEAST_PROBABILITY, float(_sigmoid(z.mean())))
 
 
 def fit_chain(documents: list[np.ndarray], labels: dict[str, np.ndarray]) -> list[Link]:
