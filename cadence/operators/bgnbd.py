@@ -102,7 +102,7 @@ def fit_table(rfm: DataFrame) -> tuple[DataFrame, int, float]:
               .select(F.lit(1).alias("kind"), F.col("j").cast("double").alias("x"),
                       F.lit(0.0).alias("tx"), F.lit(0.0).alias("T"),
                       F.col("w").cast("double").alias("w")))
-    table = checkpointed(triples.unionByName(pooled).withColumn("key", F.lit(0)).coalesce(8))
+    table = checkpointed(triples.unionByName(pooled).withColumn("key", F.lit(0)))
     return table, n, scale
 
 

@@ -43,7 +43,7 @@ def invoice_schema_validation(spark: SparkSession, data_dir: str, as_of=AS_OF) -
         "null_amount": F.col("net_sales_amount").isNull(),
         "null_units": F.col("net_sales_units").isNull(),
         "future_date": F.col("bill_date") > as_date(as_of),
-        "bad_country": F.col("country").isNull() | ~F.col("country").rlike("^[A-Z]{2}$"),
+        "bad_country": F.col("country").isNull() | ~F.col("country").rlike(r"\A[A-Z]{2}\z"),
         "long_source_id": F.length("source_customer_id") > LONG_SOURCE_ID,
     }
     wide = lines.groupBy("feed").agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(n)

@@ -21,7 +21,7 @@ from cadence.functions.numeric import safe_ratio
 from cadence.operators import bgnbd, features, ledger as led, rfm as rfm_ops, tenants
 from cadence.operators.common import broadcast_if_small
 from cadence.operators import drift
-from cadence.session import metrics_table, run_dir
+from cadence.session import metrics_table, run_dir, shared_dir
 from cadence.sources import sinks, tables
 
 AS_OF = "2024-07-22"
@@ -388,8 +388,9 @@ def _owners(d: ChurnData) -> DataFrame:
 
 
 def report_rows_per_tenant(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    scores, d = _scores(spark, data_dir, as_of)
-    return (_report_rows(scores, d).join(_owners(d), "country")
+    d = churn_data(spark, data_dir, as_of)
+    customers = rfm_ops.eligible(rfm_ops.rfm_summary(d.ledger, d.obs_end)).select("customer_id")
+    return (_report_rows(customers, d).join(_owners(d), "country")
             .groupBy("tenant", "country").agg(F.count(F.lit(1)).alias("rows")))
 
 
@@ -400,13 +401,18 @@ def routed_report(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts=RUN_TS
     return report.join(_owners(d), "country").select("tenant", *REPORT_COLUMNS)
 
 
+def tenant_tables(spark: SparkSession) -> str:
+    """The lasting report tables of all tenants; every run appends to them."""
+    return f"{shared_dir(spark)}/cadence/churn_tables"
+
+
 def churn_report_publish(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts=RUN_TS,
                          tables_root: str | None = None) -> DataFrame:
     """Append each country's report rows to its tenant's table; return the
     rows this run appended."""
     from cadence.plans.publish import publish_report
 
-    root = tables_root or run_dir(spark, "churn_tables")
+    root = tables_root or tenant_tables(spark)
     routed = routed_report(spark, data_dir, as_of, run_ts)
     appended = publish_report(spark, routed, root)
     return appended.select("tenant", "country", "customer_id", "execution_date")
@@ -429,7 +435,7 @@ def weekly_churn_refresh(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts
     scores = sinks.write_table(bgnbd.score(elig, bgnbd.fit_bgnbd(elig), HORIZON_WEEKS), f"{out}/scores")
     report = build_report(scores, d, run_ts)
     routed = report.join(_owners(d), "country").select("tenant", *REPORT_COLUMNS)
-    appended = publish_report(spark, routed, f"{out}/tenant_tables", run_id=run_id)
+    appended = publish_report(spark, routed, tenant_tables(spark), run_id=run_id)
     return appended.select("tenant", *REPORT_COLUMNS)
 
 
