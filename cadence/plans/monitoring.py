@@ -177,8 +177,7 @@ def ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _drift_table(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:
-    # Both tests read the same small table of value counts: keep it.
-    long = drift_counts(spark, data_dir).persist()
+    long = drift.stored_counts(drift_long(spark, data_dir))
     flags = drift.drift_flags(drift.kl_divergence(long), drift.ks_test(long), alpha=alpha)
     return (drift.complete(flags, None, FEATURES)
             .withColumn("drift", F.coalesce("drift", F.lit("NOT_DETECTED")))

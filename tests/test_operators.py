@@ -237,14 +237,13 @@ def test_histogram_matches_numpy(spark):
     assert [r["current_count"] for r in hist] == list(want_c)
 
 
-def test_ks_buckets_agree_with_single_pass(spark, monkeypatch):
+def test_ks_agrees_with_direct_computation(spark):
     rng = np.random.default_rng(5)
     b = rng.normal(0, 1, 300).round(3)
     c = rng.normal(0.2, 1, 250).round(3)
     long = long_frame(spark, b, c)
     values = np.union1d(b, c)
     exact = max(abs((b <= v).mean() - (c <= v).mean()) for v in values)
-    monkeypatch.setattr(drift, "BUCKET_TARGET", 40)
     assert abs(drift.ks_statistic(long).first()["d"] - exact) < 1e-12
     approx = drift.approx_ks(long).first()["d_approx"]
     assert abs(approx - exact) <= 0.01
