@@ -11,14 +11,14 @@ def block_of(doc_id: Column, blocks: int) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(blocks)).cast("int")
 
 
-def in_blocks(docs: DataFrame, block_chars: int) -> tuple[DataFrame, int]:
-    """(block, doc_id, text) with about ``block_chars`` characters in a block, and the number of blocks.
+def in_blocks(docs: DataFrame, block_chars: int, *others: str) -> tuple[DataFrame, int]:
+    """(block, doc_id, text, others...) with about ``block_chars`` characters in a block, and the number of blocks.
 
     Readers of the result that group by block share one shuffle of the texts.
     """
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(chars // block_chars) + 1
-    return docs.select(block_of(F.col("doc_id"), blocks).alias("block"), "doc_id", "text").repartition(blocks, "block"), blocks
+    return docs.select(block_of(F.col("doc_id"), blocks).alias("block"), "doc_id", "text", *others).repartition(blocks, "block"), blocks
 
 
 def packed(values: np.ndarray) -> bytes:

@@ -88,8 +88,8 @@ def probabilities(grams: DataFrame) -> DataFrame:
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """(doc_id, perplexity) per character of every row of ``docs`` (doc_id, text), by the texts whose doc_id is in ``trusted``."""
-    blocks, number = in_blocks(docs, BLOCK_CHARS)
+    """(doc_id, lang, perplexity per character) of every row of ``docs`` (doc_id, text, lang), by the texts whose doc_id is in ``trusted``."""
+    blocks, number = in_blocks(docs, BLOCK_CHARS, "lang")
     chosen = trusted.select(block_of(F.col("doc_id"), number).alias("block"), "doc_id").distinct()
 
     def count(table: pa.Table, trusted: pa.Table) -> pa.Table:
@@ -112,10 +112,10 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         bits = -np.log2(answers.column("p").to_numpy())
         own = bits[np.searchsorted(answers.column("gram").to_numpy(), keys)] if len(keys) else np.zeros(0)
         sums, sizes = np.bincount(of, own, minlength=table.num_rows), np.bincount(of, minlength=table.num_rows)
-        return pa.table({"doc_id": table.column("doc_id"),
+        return pa.table({"doc_id": table.column("doc_id"), "lang": table.column("lang"),
                          "perplexity": pa.array(2 ** (sums / np.maximum(sizes, 1)), pa.float64(), mask=sizes == 0)})
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, "doc_id long, perplexity double")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, "doc_id long, lang string, perplexity double")
 
 
 def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -128,9 +128,7 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     equally likely; an empty table gives an empty one.
     """
     held_out = F.pmod(F.xxhash64("doc_id", F.lit("limit")), F.lit(HELD_OUT)) == 0
-    languages = docs.select("doc_id", "lang").distinct()
-    scored = checkpointed(perplexities(docs, trusted.where(~held_out)).join(
-        languages.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id"))).drop("id"))
+    scored = checkpointed(perplexities(docs, trusted.where(~held_out)))
     limits = (scored.join(trusted.where(held_out).select("doc_id").distinct(), "doc_id", "left_semi").groupBy(F.col("lang").alias("of"))
               .agg((MARGIN * F.percentile_approx("perplexity", ACCEPTED, 10_000)).alias("threshold")))
     keep = F.col("perplexity").isNotNull() & (F.col("threshold").isNull() | (F.col("perplexity") <= F.col("threshold")))

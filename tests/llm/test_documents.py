@@ -51,6 +51,13 @@ def test_gibberish_is_less_expected_than_trusted_prose(spark):
     assert judged[85].perplexity is None
 
 
+def test_quality_keeps_rows_that_share_an_id_but_not_a_language(spark):
+    rows = [(1, "one text", "en", None, 8), (1, "ein Text", "de", None, 8), (None, "no id", None, None, 5), (None, None, "en", None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = quality.judge(docs, spark.range(3).toDF("doc_id")).collect()
+    assert sorted(((r.doc_id, r.lang) for r in found), key=str) == sorted(((r[0], r[2]) for r in rows), key=str)
+
+
 def test_interpolated_probabilities_sum_to_one(spark):
     text = "abracadabra abacus"
     codes = [0, 0, 0, *map(ord, text)]
