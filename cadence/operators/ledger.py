@@ -22,7 +22,11 @@ AMOUNT = "decimal(28,2)"
 def closed_months(lines: DataFrame, as_of) -> DataFrame:
     """Lines dated before the first day of ``as_of``'s month (the open month
     and null dates drop out)."""
-    return lines.where(F.col("bill_date") < F.trunc(as_date(as_of), "month"))
+    return lines.where(in_closed_month(as_of))
+
+
+def in_closed_month(as_of) -> Column:
+    return F.col("bill_date") < F.trunc(as_date(as_of), "month")
 
 
 def invoice_totals(lines: DataFrame) -> DataFrame:

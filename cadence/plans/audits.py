@@ -55,23 +55,18 @@ def invoice_schema_validation(spark: SparkSession, data_dir: str, as_of=AS_OF) -
 def duplicate_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed: lines, lines delivered more than once, lines also in another feed.
 
-    Both groupings aggregate map-side first, so a line delivered a million
-    times reaches the shuffle as one partial count per task; the per-key
-    window then sees at most one row per feed. Equal means equal in every
-    key column, nulls included, as grouping treats them.
+    One pass: both groupings aggregate map-side first, so a line delivered a
+    million times reaches the shuffle as one partial count per task; the
+    per-key window then sees at most one row per feed. Equal means equal in
+    every key column, nulls included, as grouping treats them.
     """
     lines = tables.invoice_lines(spark, data_dir)
-    full_rows = lines.groupBy(*LINE_KEY, "feed", "loaded_at").agg(F.count(F.lit(1)).alias("n"))
-    repeated = full_rows.groupBy("feed").agg(F.sum("n").alias("lines"),
-                                             (F.sum("n") - F.count(F.lit(1))).alias("repeated_lines"))
-    per_feed = full_rows.groupBy(*LINE_KEY, "feed").agg(F.sum("n").alias("n"))
-    feeds_with_key = F.count(F.lit(1)).over(Window.partitionBy(*LINE_KEY))
-    cross = (per_feed.withColumn("feeds", feeds_with_key)
-             .groupBy("feed").agg(F.sum(F.when(F.col("feeds") > 1, F.col("n")).otherwise(0))
-                                  .alias("cross_feed_lines")))
-    return (repeated.join(cross, "feed")
-            .select("feed", F.col("lines").cast("long"), F.col("repeated_lines").cast("long"),
-                    F.col("cross_feed_lines").cast("long")))
+    different = lines.groupBy(*LINE_KEY, "feed", "loaded_at").agg(F.count(F.lit(1)).alias("n"))
+    per_feed = different.groupBy(*LINE_KEY, "feed").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("different"))
+    feeds = F.count(F.lit(1)).over(Window.partitionBy(*LINE_KEY))
+    return (per_feed.withColumn("feeds", feeds).groupBy("feed")
+            .agg(F.sum("n").alias("lines"), F.sum(F.col("n") - F.col("different")).alias("repeated_lines"),
+                 F.sum(F.when(F.col("feeds") > 1, F.col("n")).otherwise(0)).alias("cross_feed_lines")))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str, late_days: int = LATE_DAYS) -> DataFrame:

@@ -99,23 +99,35 @@ def customer_source_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_stage_counts(spark: SparkSession, data_dir: str, as_of=AS_OF,
                         metrics_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Rows left after each cleaning stage; also appended to the run's metrics."""
+    run_id = run_id or sinks.new_run_id()
+    out = run_dir(spark, "ledger_stage_counts", run_id)
     d = churn_data(spark, data_dir, as_of)
-    rfm = rfm_ops.rfm_summary(d.ledger, d.obs_end)
+    return _write_stage_counts(spark, d, *_write_ledger(d, out), as_of, f"{out}/stages", run_id, metrics_dir)
 
-    def stage(name: str, df: DataFrame, cond: Column | None = None) -> DataFrame:
-        agg = F.count(F.lit(1)) if cond is None else F.count_if(cond)
-        return df.agg(agg.cast("long").alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
-
-    counts = (stage("tenant_filter", d.on_list)
-              .unionByName(stage("cutoff", d.closed))
-              .unionByName(stage("invoices", d.invoices))
-              .unionByName(stage("dropped_invoices", d.invoices, F.col("net_sales_amount") <= 0))
-              .unionByName(stage("ledger", d.ledger))
-              .unionByName(stage("rfm", rfm))
-              .unionByName(stage("repeat", rfm, F.col("frequency") > 0))
-              .unionByName(stage("eligible", rfm, rfm_ops.is_eligible())))
-    run_id = run_id or sinks.new_run_id()
-    stored = sinks.write_table(counts, f"{run_dir(spark, 'ledger_stage_counts', run_id)}/stages")
+
+def _write_ledger(d: ChurnData, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write the run's invoices, and from them its ledger, so that the raw lines are read once for both."""
+    invoices = sinks.write_table(d.invoices, f"{out}/invoices")
+    ledger = led.daily_ledger(invoices).select(
+        "country", "customer_id", "bill_date", "net_sales_amount", "net_sales_units")
+    return invoices, led.by_customer(sinks.write_table(ledger, f"{out}/ledger"))
+
+
+def _write_stage_counts(spark: SparkSession, d: ChurnData, invoices: DataFrame, ledger: DataFrame, as_of,
+                        path: str, run_id: str, metrics_dir: str | None = None) -> DataFrame:
+    """Count the stages from one pass over the lines and the stored tables of the later stages."""
+    def stages(df: DataFrame, **counts: Column) -> DataFrame:
+        return (df.agg(*[count.cast("long").alias(name) for name, count in counts.items()])
+                .unpivot([], list(counts), "stage", "row_count"))
+
+    rows = F.count(F.lit(1))
+    rfm = rfm_ops.rfm_summary(ledger, led.observation_end(ledger))
+    counts = (stages(d.on_list, tenant_filter=rows, cutoff=F.count_if(led.in_closed_month(as_of)))
+              .unionByName(stages(invoices, invoices=rows, dropped_invoices=F.count_if(F.col("net_sales_amount") <= 0)))
+              .unionByName(stages(ledger, ledger=rows))
+              .unionByName(stages(rfm, rfm=rows, repeat=F.count_if(F.col("frequency") > 0),
+                                  eligible=F.count_if(rfm_ops.is_eligible()))))
+    stored = sinks.write_table(counts, path)
     sinks.write_metrics(sinks.as_metrics(stored, run_id, "ledger_stage", "stage", number="row_count"),
                         metrics_dir or metrics_table(spark, "churn"))
     return stored
@@ -206,6 +218,7 @@ def prepare_transactions(spark: SparkSession, data_dir: str, as_of=AS_OF,
                          out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Write ledger, customer and RFM tables and the stage counts; return RFM
     rows of repeat buyers."""
+    run_id = run_id or sinks.new_run_id()
     out = out_dir or run_dir(spark, "prepare_transactions", run_id)
     # Feed checks first: their counts are stored before the cleaning runs.
     from cadence.plans import audits
@@ -213,13 +226,11 @@ def prepare_transactions(spark: SparkSession, data_dir: str, as_of=AS_OF,
     sinks.write_table(audits.invoice_schema_validation(spark, data_dir, as_of), f"{out}/input_checks")
     sinks.write_table(audits.feed_country_audit(spark, data_dir), f"{out}/feed_countries")
     d = churn_data(spark, data_dir, as_of)
-    ledger = sinks.write_table(d.ledger.select(
-        "country", "customer_id", "bill_date", "net_sales_amount", "net_sales_units"), f"{out}/ledger")
+    invoices, ledger = _write_ledger(d, out)
     sinks.write_table(led.customer_source_ids(d.on_list), f"{out}/customers")
-    ledger = led.by_customer(ledger)
     rfm = rfm_ops.rfm_summary(ledger, led.observation_end(ledger))
     stored = sinks.write_table(rfm_ops.repeat_buyers(rfm), f"{out}/rfm")
-    ledger_stage_counts(spark, data_dir, as_of, run_id=run_id)
+    _write_stage_counts(spark, d, invoices, ledger, as_of, f"{out}/stages", run_id)
     return stored
 
 
