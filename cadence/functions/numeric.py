@@ -32,7 +32,3 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator``; null when the denominator is null or 0."""
     return F.when(denominator.isNull() | (denominator == 0), F.lit(None).cast("double")) \
         .otherwise(numerator.cast("double") / denominator.cast("double"))
-
-
-def nan_to_null(col: Column) -> Column:
-    return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)

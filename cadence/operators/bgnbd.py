@@ -53,30 +53,6 @@ class BgNbdParams:
     iterations: int = 0
 
 
-def _c(v) -> Column:
-    return v if isinstance(v, Column) else F.lit(float(v))
-
-
-def customer_loglik(x: Column, tx: Column, T: Column, r, alpha, a, b) -> Column:
-    """Per-customer ln L without the pooled sum over j < x.
-
-    Parameters may be floats or columns.
-    """
-    r, alpha, a, b = _c(r), _c(alpha), _c(a), _c(b)
-    rx = r + x
-    c1 = -rx * F.log(alpha + T)
-    c2 = F.log(a) - F.log(b + x - F.lit(1.0)) - rx * F.log(alpha + tx)
-    m = F.greatest(c1, c2)
-    both = m + F.log(F.exp(c1 - m) + F.exp(c2 - m))
-    bracket = F.when(x > 0, both).otherwise(c1)
-    return r * F.log(alpha) + bracket
-
-
-def pooled_term(j: Column, r, a, b) -> Column:
-    r, a, b = _c(r), _c(a), _c(b)
-    return F.log(r + j) + F.log(b + j) - F.log(a + b + j)
-
-
 def fit_table(rfm: DataFrame) -> tuple[DataFrame, int, float]:
     """Compact, checkpointed table for the fit and (customers, max tenure).
 
