@@ -1,10 +1,10 @@
 """Documents that hold test items of a benchmark, whole, edited or paraphrased.
 
-Three-word sequences of the test items are counted over all documents. In every
-few neighbouring sequences of an item the rarest one becomes a seed, so that
-common phrases bring no candidates and no copied stretch goes without a seed.
-Where a document has a seed, the words around it are aligned with the item by
-Smith-Waterman, and the alignment's score decides.
+Every three-word sequence of a test item is a seed, so an edited copy is found by
+whatever the edits left. Where a document has a seed, the words around it are
+aligned with the item by Smith-Waterman, and the alignment's score decides. Common
+phrases bring many seeds; most of them go without an alignment, because the words
+around them couldn't reach the score in any order.
 
 The documents are never shuffled. Test items go to every task in slices of a
 bounded size; a larger benchmark takes more passes.
@@ -26,9 +26,6 @@ from cadence.sources.tables import read_table
 
 SEED_WORDS = 3
 
-#: Neighbouring sequences of which the rarest is a seed: any SEED_WORDS + WINDOW - 1 copied words are found.
-WINDOW = 3
-
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 #: Share of the highest possible score from which an alignment is a leak.
@@ -53,7 +50,7 @@ class Passage(NamedTuple):
 
 
 class _Vocabulary(dict):
-    """Numbers of the words that test items have; 0 for any other."""
+    """Numbers of the words that test items have; 0 for any other, -1 for mere punctuation."""
 
     def __missing__(self, word: str) -> int:
         number = self.get(word.strip(_MARKS), 0) if word[:1] in _MARKS or word[-1:] in _MARKS else 0
@@ -63,7 +60,8 @@ class _Vocabulary(dict):
 
     def numbers(self, text: str | None) -> np.ndarray:
         words = (text or "").lower().split()
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return numbers[numbers >= 0]
 
 
 def sequences(numbers: np.ndarray) -> np.ndarray:
@@ -91,15 +89,20 @@ class Matcher:
 
     def __init__(self, items: list[tuple[int | None, str]]) -> None:
         words = sorted({w.strip(_MARKS) for _, text in items for w in text.lower().split()} - {""})
-        self.vocabulary = _Vocabulary({w: i for i, w in enumerate(words, 1)} | {m: 0 for m in [""]})
+        self.vocabulary = _Vocabulary({w: i for i, w in enumerate(words, 1)} | {"": -1})
+        self.gains = np.full(len(words) + 1, MISMATCH)
         self.passages = []
         for item_id, text in items:
             numbers = self.vocabulary.numbers(text)
             for at in range(0, len(numbers), PASSAGE_WORDS):
                 if len(own := numbers[at:at + PASSAGE_WORDS]) >= LEAST_WORDS:
                     self.passages.append(Passage(item_id, own))
-        self.all_seeds = np.unique(np.concatenate([np.zeros(0, np.int64), *[sequences(p.words) for p in self.passages]]))
-        self.seeds, self.places = self.all_seeds, {}
+        places = defaultdict(list)
+        for number, passage in enumerate(self.passages):
+            for i, seed in enumerate(sequences(passage.words).tolist()):
+                places[seed].append((number, i))
+        self.places = dict(places)
+        self.seeds = np.array(sorted(places), np.int64)
 
     def hits(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of seeds in a text, and the seeds."""
@@ -111,17 +114,12 @@ class Matcher:
         at = at[self.seeds[near] == found[at]]
         return at, found[at]
 
-    def choose_seeds(self, documents: dict[int, int]) -> None:
-        """Keep the rarest sequence of each window, by the number of documents that have it."""
-        places = defaultdict(list)
-        for number, passage in enumerate(self.passages):
-            own = sequences(passage.words)
-            rarity = [(documents.get(int(s), 0), i) for i, s in enumerate(own) if s]
-            chosen = {min(rarity[i:i + WINDOW])[1] for i in range(max(1, len(rarity) - WINDOW + 1)) if rarity}
-            for i in chosen:
-                places[int(own[i])].append((number, i))
-        self.places = dict(places)
-        self.seeds = np.array(sorted(places), np.int64)
+    def reachable(self, item: np.ndarray, text: np.ndarray) -> int:
+        """What no alignment of the two can exceed: the best stretch of the text if all its words that the item has matched."""
+        self.gains[item] = MATCH
+        sums = np.cumsum(self.gains[text])
+        self.gains[item] = MISMATCH
+        return int((sums - np.minimum.accumulate(np.append(0, sums[:-1]))).max())
 
     def leaks(self, text: str | None) -> dict[int | None, float]:
         """Test items in the text, with the share of the highest score that they reach."""
@@ -133,34 +131,24 @@ class Matcher:
         best: dict[int | None, float] = {}
         for passage, own in starts.items():
             item_id, words = self.passages[passage]
-            pad, ordered = len(words) // 2, sorted(own)
+            pad, ordered = len(words), sorted(own)  # a copy with more words put in can't reach the score
             groups = np.split(ordered, np.flatnonzero(np.diff(ordered) > pad) + 1)
             for group in groups:
                 around = numbers[max(0, int(group[0]) - pad):int(group[-1]) + len(words) + pad]
-                if np.isin(around, words).sum() >= LEAST_SCORE * len(words):  # else no alignment can reach the score
+                if self.reachable(words, around) >= LEAST_SCORE * MATCH * len(words):
                     score = align(words, around) / (MATCH * len(words))
                     if score >= max(LEAST_SCORE, best.get(item_id, 0)):
                         best[item_id] = score
         return best
 
 
-def matchers(docs: DataFrame, benchmark: DataFrame) -> Iterator[Matcher]:
-    """A matcher for each slice of the test items, with seeds chosen by their counts in all ``docs``."""
+def matchers(benchmark: DataFrame) -> Iterator[Matcher]:
+    """A matcher for each slice of the test items."""
     items = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
     slices = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // SLICE_CHARS) + 1
     for k in range(slices):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == k).orderBy("item_id", "text").collect()
-        matcher = Matcher([tuple(row) for row in own])
-
-        def count(batches: Iterator[pa.RecordBatch], matcher: Matcher = matcher) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = [np.unique(matcher.hits(matcher.vocabulary.numbers(text.as_py()))[1]) for text in batch.column(0)]
-                seeds, documents = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(seeds), pa.array(documents.astype(np.int64))], ["seed", "n"])
-
-        counts = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n")).collect()
-        matcher.choose_seeds(dict(map(tuple, counts)))
-        yield matcher
+        yield Matcher([tuple(row) for row in own])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -172,7 +160,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Without documents or items the result is empty.
     """
     out = None
-    for matcher in matchers(docs, benchmark):
+    for matcher in matchers(benchmark):
         def run(batches: Iterator[pa.RecordBatch], matcher: Matcher = matcher) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = [(doc_id.as_py(), item_id, score) for doc_id, text in zip(batch.column(0), batch.column(1), strict=True)
@@ -189,7 +177,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that hold no test item."""
     text, out = docs.columns.index("text"), docs
-    for matcher in matchers(docs, benchmark):
+    for matcher in matchers(benchmark):
         def run(batches: Iterator[pa.RecordBatch], matcher: Matcher = matcher) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield batch.filter(pa.array([not matcher.leaks(t.as_py()) for t in batch.column(text)], pa.bool_()))

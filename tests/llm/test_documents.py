@@ -99,6 +99,22 @@ def test_copied_and_edited_items_are_leaks(spark, monkeypatch):
     assert decontamination.find_leaks(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("whole_copies", [0, 3])
+def test_items_with_every_fifth_word_replaced_are_leaks(spark, whole_copies):
+    item = prose(60)
+    edited = " ".join("replaced" if i % 5 == 4 else word for i, word in enumerate(item.split()))
+    texts = [f"{prose()} {edited} {prose()}", prose(300), *[f"{prose()} {item}"] * whole_copies]
+    found = decontamination.find_leaks(table(spark, texts), spark.createDataFrame([(0, item)], "item_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {0, *range(2, len(texts))}
+    assert next(r.score for r in found if r.doc_id == 0) == pytest.approx(0.7, abs=0.02)
+
+
+def test_punctuation_between_words_hides_no_item(spark):
+    item = " = ".join(prose(20).split())
+    found = decontamination.find_leaks(table(spark, [f"{prose()} {item}"]), spark.createDataFrame([(0, item)], "item_id long, text string"))
+    assert [r.score for r in found.collect()] == [1]
+
+
 def made_up_secret():
     """A random string in the form of an access key; it opens nothing."""
     return "AKIA" + "".join(RNG.choices("ABCDEFGHJKLMNPQRSTUVWXYZ234567", k=15)) + "7"
