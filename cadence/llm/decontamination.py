@@ -31,10 +31,10 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 #: Share of the highest possible score from which an alignment is a leak.
 LEAST_SCORE = 0.5
 
-#: Shorter test items are everyday phrases and prove nothing.
+#: Half of a shorter test item is an everyday phrase, so only a whole copy of it is a leak.
 LEAST_WORDS = 8
 
-#: Longer test items are judged by passages of this length.
+#: Longer test items are judged by passages of this length that overlap by half: any half passage of copied words is found.
 PASSAGE_WORDS = 200
 
 #: Characters of test items that tasks hold at once.
@@ -45,8 +45,16 @@ _BITS = 21
 
 
 class Passage(NamedTuple):
-    item_id: int
+    item_id: int | None
     words: np.ndarray
+    least_score: float
+
+
+def passages(item_id: int | None, numbers: np.ndarray) -> Iterator[Passage]:
+    """The whole item, or overlapping parts of a long one; the last part ends with the item."""
+    last = max(0, len(numbers) - PASSAGE_WORDS)
+    for at in [*range(0, last, PASSAGE_WORDS // 2), last]:
+        yield Passage(item_id, numbers[at:at + PASSAGE_WORDS], LEAST_SCORE if len(numbers) >= LEAST_WORDS else 1.0)
 
 
 class _Vocabulary(dict):
@@ -91,12 +99,7 @@ class Matcher:
         words = sorted({w.strip(_MARKS) for _, text in items for w in text.lower().split()} - {""})
         self.vocabulary = _Vocabulary({w: i for i, w in enumerate(words, 1)} | {"": -1})
         self.gains = np.full(len(words) + 1, MISMATCH)
-        self.passages = []
-        for item_id, text in items:
-            numbers = self.vocabulary.numbers(text)
-            for at in range(0, len(numbers), PASSAGE_WORDS):
-                if len(own := numbers[at:at + PASSAGE_WORDS]) >= LEAST_WORDS:
-                    self.passages.append(Passage(item_id, own))
+        self.passages = [passage for item_id, text in items for passage in passages(item_id, self.vocabulary.numbers(text))]
         places = defaultdict(list)
         for number, passage in enumerate(self.passages):
             for i, seed in enumerate(sequences(passage.words).tolist()):
@@ -130,14 +133,14 @@ class Matcher:
                 starts[passage].add(at - i)
         best: dict[int | None, float] = {}
         for passage, own in starts.items():
-            item_id, words = self.passages[passage]
+            item_id, words, least = self.passages[passage]
             pad, ordered = len(words), sorted(own)  # a copy with more words put in can't reach the score
             groups = np.split(ordered, np.flatnonzero(np.diff(ordered) > pad) + 1)
             for group in groups:
                 around = numbers[max(0, int(group[0]) - pad):int(group[-1]) + len(words) + pad]
-                if self.reachable(words, around) >= LEAST_SCORE * MATCH * len(words):
+                if self.reachable(words, around) >= least * MATCH * len(words):
                     score = align(words, around) / (MATCH * len(words))
-                    if score >= max(LEAST_SCORE, best.get(item_id, 0)):
+                    if score >= max(least, best.get(item_id, 0)):
                         best[item_id] = score
         return best
 
@@ -156,7 +159,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``score`` is the alignment's share of the highest possible score, ``LEAST_SCORE``
     or more. Null texts hold nothing, repeated documents give repeated rows, null ids
-    are kept, other columns left out. Items under ``LEAST_WORDS`` words are left out.
+    are kept, other columns left out. Items under ``LEAST_WORDS`` words count only where
+    they are copied whole, and those under ``SEED_WORDS``, mere names and terms, never.
     Without documents or items the result is empty.
     """
     out = None

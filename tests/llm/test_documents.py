@@ -115,6 +115,15 @@ def test_punctuation_between_words_hides_no_item(spark):
     assert [r.score for r in found.collect()] == [1]
 
 
+def test_long_items_are_found_across_passages_and_short_ones_whole(spark):
+    long, short = prose(500), "aa bb cc dd ee"
+    texts = [f"{prose(80)} {' '.join(long.split()[at:at + 110])} {prose(80)}" for at in (0, 145, 390)]
+    texts += [f"{prose()} {short}. {prose()}", f"{prose()} aa bb cc dd {prose()}"]
+    benchmark = spark.createDataFrame([(0, long), (1, short)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table(spark, texts), benchmark).collect()}
+    assert found == {(0, 0), (1, 0), (2, 0), (3, 1)}
+
+
 def made_up_secret():
     """A random string in the form of an access key; it opens nothing."""
     return "AKIA" + "".join(RNG.choices("ABCDEFGHJKLMNPQRSTUVWXYZ234567", k=15)) + "7"
