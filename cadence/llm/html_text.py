@@ -1,17 +1,19 @@
 """Main text of web pages by the distribution of text over line blocks.
 
-Markup is stripped to one line per block element. Lines in menus, headers,
-footers, sidebars, notices, adverts, forms and reader comments hold no main
-text, so they count as empty. Text lengths are then summed over a sliding
-window of lines: the sums surge where the article begins and dive to nothing
-where it ends, and the stretch with the most text is kept. Pages are
-independent of each other, so the work is one narrow pass over the table.
+Markup is stripped to one line per block element. Menus, headers, footers,
+sidebars, notices, adverts, forms and reader comments hold no main text and are
+left out. Where article elements mark the text, the one with the most text is
+kept. Elsewhere text lengths are summed over a sliding window of lines: the sums
+surge where the article begins and dive where it ends for good, and all between
+is kept, whatever was left out in its midst. Pages are independent of each
+other, so the work is one narrow pass over the table.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,6 +34,11 @@ _BLOCKS = frozenset(
 _ARTICLES = frozenset(["article", "main"])
 _LEFT_OUT = frozenset(
     "aside button dialog datalist footer form head header iframe menu nav noscript object select svg template".split())
+
+#: Left-out parts that stand around an article rather than in its midst: short text beyond them isn't the article's.
+_AROUND = frozenset(
+    "breadcrumb breadcrumbs comment comments contentinfo disqus footer head header masthead menu nav navbar navigation "
+    "pagination replies sidebar".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 #: Words in class, id or role that mark an element as something other than the article.
@@ -41,6 +48,16 @@ _SIDE_WORDS = frozenset(
     "pagination popup promo related replies reply search share sharing sidebar social sponsor sponsored subscribe toolbar "
     "widget".split())
 
+#: Elements whose end tag may be missing, with the start tags that end them, and the end tags of what holds them.
+_ROWS = frozenset("tbody tfoot thead tr".split())
+_ENDED_BY_START = {
+    "p": _BLOCKS - {"body", "html", "legend", "option"}, "head": _BLOCKS - {"html"}, "li": {"li"}, "dt": {"dd", "dt"}, "dd": {"dd", "dt"},
+    "td": _ROWS | {"td", "th"}, "th": _ROWS | {"td", "th"}, "tr": _ROWS, **dict.fromkeys(("tbody", "tfoot", "thead"), _ROWS - {"tr"}),
+    "option": {"option"}}
+_ENDED_BY_END = {
+    "p": _BLOCKS - {"p"}, "li": {"menu", "ol", "ul"}, "dt": {"dl"}, "dd": {"dl"}, "td": _ROWS | {"table"}, "th": _ROWS | {"table"},
+    "tr": _ROWS - {"tr"} | {"table"}, **dict.fromkeys(("tbody", "tfoot", "thead"), {"table"})}
+
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|textarea|title)\b[^>]*+(?:>.*?(?:</(?P=raw)\s*+[^>]*+>|\Z)|\Z)"
@@ -49,23 +66,35 @@ _TAG = re.compile(
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
-def _is_side(name: str, rest: str) -> bool:
+def _side_words(name: str, rest: str) -> set[str]:
+    """What marks an element as something other than the article: its name, or words in its attributes."""
     if name in _LEFT_OUT:
-        return True
+        return {name}
     if name in _BLOCKS and name not in ("body", "html") and "=" in rest:
-        return any(not _SIDE_WORDS.isdisjoint(re.split("[^a-z]+", m[1].lower())) for m in _MARKS.finditer(rest))
-    return False
+        return {word for m in _MARKS.finditer(rest) for word in re.split("[^a-z]+", m[1].lower())} & _SIDE_WORDS
+    return set()
+
+
+def _still_open(elements: list[str], name: str, is_end: bool) -> list[str]:
+    """Those of the nested ``elements`` that a tag leaves open, the outermost first."""
+    if is_end:
+        if name in elements:
+            return elements[:len(elements) - 1 - elements[::-1].index(name)]
+        return [] if name in _ENDED_BY_END.get(elements[0], ()) else elements
+    while elements and name in _ENDED_BY_START.get(elements[-1], ()):
+        elements = elements[:-1]
+    return elements
 
 
 def text_lines(page: str) -> list[tuple[str, int]]:
     """The lines of a page: text and the number of the article element around it (0: none).
 
-    An empty line stands for everything that is left out between two lines.
+    An empty line stands for a menu, footer or the like outside of article elements.
     """
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
-    at = depth = article = articles = 0
-    side = ""  # name of the left-out element that is open, and how many of that name
+    at = article = articles = 0
+    side: list[str] = []  # the left-out element that is open, and the blocks that are open in it
 
     def close_line() -> None:
         if text := " ".join(html.unescape("".join(parts)).split()):
@@ -81,10 +110,16 @@ def text_lines(page: str) -> list[tuple[str, int]]:
         if not name:
             continue
         if side:
-            if name == side and not tag["rest"].endswith("/"):
-                depth += -1 if tag["end"] else 1
-                side = side if depth else ""
-            continue
+            if name not in _BLOCKS and name not in _LEFT_OUT:
+                continue
+            outer, ends_article = side[0], tag["end"] and name in open_articles and name not in side
+            side = [] if ends_article else _still_open(side, name, bool(tag["end"]))
+            if side:
+                if not tag["end"] and name not in _VOID and not tag["rest"].endswith("/"):
+                    side.append(name)
+                continue
+            if tag["end"] and name == outer:
+                continue
         if name in _BLOCKS or name in _LEFT_OUT:
             close_line()
         elif name == "br":
@@ -93,9 +128,9 @@ def text_lines(page: str) -> list[tuple[str, int]]:
             if name in _ARTICLES and name in open_articles:
                 del open_articles[len(open_articles) - 1 - open_articles[::-1].index(name):]
                 article = article if open_articles else 0
-        elif name not in _VOID and _is_side(name, tag["rest"]):
-            side, depth = name, 1
-            if not article:
+        elif name not in _VOID and (words := _side_words(name, tag["rest"])):
+            side = [name]
+            if not article and not words.isdisjoint(_AROUND):
                 lines.append(("", 0))
         elif name in _ARTICLES:
             if not open_articles:
@@ -111,21 +146,19 @@ def text_lines(page: str) -> list[tuple[str, int]]:
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, joined by a line feed; empty for a page without text."""
     lines = text_lines(page or "")
-    inside = any(article for _, article in lines)
-    if inside:  # outside text only parts the articles
-        lines = [(text if article else "", article) for text, article in lines]
+    chars = Counter()
+    for text, article in lines:
+        chars[article] += len(text) if article else 0
+    if largest := max(chars, key=chars.get, default=0):
+        return "\n".join(text for text, article in lines if article == largest)
     lengths = [len(text) for text, _ in lines]
     sums = [sum(lengths[i:i + WINDOW_LINES]) for i in range(len(lengths))]
-    surge = 1 if inside else min(SURGE_CHARS, max(sums, default=0))
-    best, start = (0, 0, 0), None
-    for i in range(len(lines) + 1):
-        parted = i == len(lines) or not lengths[i] or (i > 0 and lines[i][1] != lines[i - 1][1])
-        if start is not None and parted:  # the dive
-            best = max(best, (sum(lengths[start:i]), -start, i))
-            start = None
-        if start is None and i < len(lines) and lengths[i] and sums[i] >= surge:
-            start = i
-    return "\n".join(text for text, _ in lines[-best[1]:best[2]])
+    surge = SURGE_CHARS if max(sums, default=0) >= SURGE_CHARS else 1
+    surges = [i for i, total in enumerate(sums) if lengths[i] and total >= surge]
+    if not surges:
+        return ""
+    end = next((i for i in range(surges[-1], len(lines)) if not lengths[i]), len(lines))  # the dive
+    return "\n".join(text for text, _ in lines[surges[0]:end] if text)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

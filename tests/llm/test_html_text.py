@@ -18,6 +18,17 @@ CASES = {
     "comment and quotes": ("<article><!-- <p>no</p> --><p title='a>b'>yes 1 < 2</p></article>", "yes 1 < 2"),
     "cut off": ("<article><p>kept text <a href=\"x", "kept text"),
     "empty": ("", ""), "null": (None, ""), "no text": ("<p> </p>", ""), "plain": ("a  b\n c", "a b c"),
+    "advert, form and menu amid the text": (
+        f"<body><nav>x</nav><p>{LONG}</p><div class=ad>Buy</div><p>Short.</p><form>Name</form><p>{LONG}</p><nav>Parts</nav><p>{LONG}</p>"
+        f"<div class=promo>Buy</div><p>The end.</p><footer>us</footer><p>Terms</p>",
+        "\n".join([LONG.strip(), "Short.", LONG.strip(), LONG.strip(), "The end."])),
+    "short text around an advert": ("<p>One half</p><div class=ad>Buy</div><p>and the other</p>", "One half\nand the other"),
+    "left-out paragraph without end tag": ("<article><p>a<p class=notice>Note <b>well</b><p>b<div><p class=ad>Buy</div>c</article>", "a\nb\nc"),
+    "left-out items without end tags": (
+        "<main><ul><li>a<li class=ad>Buy<ul><li>x<li>y</ul>z<li>b<li class=promo><p>Buy</ul>c<dl><dt class=ad>Buy<dd>d</dl>"
+        "<table><tr><td class=ad>Buy<td>e<tr><td>f<td class=ad>Buy</table>g</main>", "a\nb\nc\nd\ne\nf\ng"),
+    "head without end tag": ("<html><head><meta charset=utf-8><title>T</title><body><p>text", "text"),
+    "left-out element that the article ends": ("<article><p>a</p><div class=ad>Buy</article><article><p>more text</p></article>", "more text"),
     "unbalanced quote": ("<article><p class=\"x>text</p><p>more</p></article>", "text\nmore"),
 }
 
