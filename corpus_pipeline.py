@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm import decontamination, packing, secrets, simhash, toxicity
+from cadence.operators.common import checkpointed
 from cadence.session import run_dir
 from cadence.sources.tables import read_table
 
@@ -22,10 +23,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id. Of rows with the same id, one stays."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """One row of each near-duplicate group: the one with the smallest id. Rows without an id or with the same one are documents of their own."""
+    rows = checkpointed(docs.withColumn("row", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row")
+    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first).select("row")
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

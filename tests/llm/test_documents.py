@@ -143,6 +143,17 @@ def test_secrets_are_masked_and_other_numbers_kept(spark):
     assert secrets.find_secrets(docs, secrets.default_forest(docs.limit(0))).count() == 0
 
 
+def test_different_texts_without_an_id_or_with_the_same_one_stay(spark):
+    import corpus_pipeline
+
+    texts = [prose(80) for _ in range(6)]
+    rows = [(i, t, "xx", "a/b", len(t)) for i, t in zip([None, None, None, 7, 7, 8, 5, None], [*texts, texts[5], texts[0]], strict=True)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "")
+    assert kept.columns == [field.split()[0] for field in DOCS.split(", ")]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        zip([None, None, None, 7, 7, 5], texts, strict=True), key=str)
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_dirs):
     import corpus_pipeline
 
