@@ -1,12 +1,14 @@
 """Secrets in documents: pattern candidates, and a random forest that removes the false ones.
 
-Candidates are long runs of letters and digits. What they are shows in their
+Candidates are long runs of letters and digits, and whatever is assigned to a
+credential's name or stands as the password in a URL. What they are shows in their
 length, their character transitions, how much of them dictionary words cover,
 the path they come from and the words beside them. A random forest learns this
 from labelled findings. Without labels of their own, users train it on the
 findings whose nature is certain: provider formats and values assigned to a
 credential's name on one side; card, phone and other numbers, addresses and
-identifiers on the other.
+identifiers on the other. The forest judges
+all but the values of credentials, which their names settle.
 """
 
 from __future__ import annotations
@@ -37,8 +39,17 @@ DICTIONARY_WORDS, DICTIONARY_DOCUMENTS = 2_000, 2_000
 MASK = "[SECRET]"
 
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}={0,2}")
-_CREDENTIAL = re.compile(r"(?:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth)"
-                         r"[\"']?\s*[:=]\s*[\"']?\Z", re.I)
+_CREDENTIAL = re.compile(r"(?:(?<!com)(?<!by)(?<!sur)(?<!tres)pass(?:word|wd|phrase)?|pwd|secret(?:[_-]?key)?|token|api[_-]?key|access[_-]?key"
+                         r"|private[_-]?key|credentials?|auth)(?:\\?[\"'`])?\s*[:=]+>?\s*(?:\\?[\"'`])?\Z", re.I)
+_ASSIGNMENT = re.compile(r"[:=]+>?[^\S\n]*")
+_QUOTED = re.compile(r"(\\?[\"'`])((?:(?!\1)(?:\\.|[^\\\n]))+)\1")
+#: Ends at white space, a closing quote, markup or the next of several assignments.
+_BARE = re.compile(r"(?:\\?[\"'`])?((?:(?!\\?[\"'`](?:\W|\Z)|</?[a-z]|[&;,][\w.-]+=)\S)+)", re.I)
+#: What stands where there is no value: nothing, a type, a variable, a call, a mask.
+_NO_VALUE = re.compile(r"(?:none|null|nil|undefined|true|false|str|string|int|bytes|bool)\W*|\W+|\$\{?\w+\}?\W*|\$?\{+[^{}]*\}+\W*|\[SECRET\]?"
+                       r"|[a-z_][\w.]*(?:\(\S*\)|[(\[][\"'`].*)\W*", re.I)
+_URL_PASSWORD = re.compile(r"//[^\s/:@\"<>]*:(?!\d+[/?#])([^\s/?#\"<>]{1,2000}|[^\s\"<>]{1,2000}?)@")
+_URL_USER = re.compile(r"//[^\s/:@\"<>]*:\Z")
 _PROVIDER = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk-[A-Za-z0-9_-]{20,}|xox[abprs]-[A-Za-z0-9-]{10,}"
                        r"|AIza[A-Za-z0-9_-]{35}")
 _HARMLESS = re.compile(r"[0-9+/_-]+|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.I)
@@ -49,20 +60,50 @@ _KINDS = str.maketrans({**dict.fromkeys("abcdefghijklmnopqrstuvwxyz", "a"), **di
 FINDING = "doc_id long, start long, value string, before string, after string, path string"
 
 
+def _assigned(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every value that is assigned to a credential's name, and of every password in a URL."""
+    end = 0
+    for sign in _ASSIGNMENT.finditer(text):
+        if sign.start() < end or not _CREDENTIAL.search(text[max(0, sign.start() - 40):sign.end()]):
+            continue
+        if found := _QUOTED.match(text, sign.end()):
+            if not _NO_VALUE.fullmatch(found[2]):
+                end = found.end(2)
+                yield found.start(2), end
+        elif (found := _BARE.match(text, sign.end())) and not _NO_VALUE.fullmatch(found[1]):
+            end = found.end(1)
+            yield found.start(1), end - len(found[1]) + len(found[1].rstrip(".,;:)]}>\\"))
+    for found in _URL_PASSWORD.finditer(text):
+        if not _NO_VALUE.fullmatch(found[1]):
+            yield found.span(1)
+
+
 def candidates(text: str | None) -> Iterator[tuple[int, str, str, str]]:
-    """Start, value and the text before and after each candidate."""
-    text = text or ""
-    for found in _CANDIDATE.finditer(text):
-        value = found[0]
-        yield found.start(), value, text[max(0, found.start() - 40):found.start()], text[found.end():found.end() + 20]
+    """Start, value and the text before and after each candidate, in the order of the text and without overlaps."""
+    text, end = text or "", 0
+    spans = sorted({*_assigned(text), *(found.span() for found in _CANDIDATE.finditer(text))}, key=lambda span: (span[0], -span[1]))
+    for start, stop in spans:
+        if start >= end:
+            yield start, text[start:stop], text[max(0, start - 40):start], text[stop:stop + 20]
+            end = stop
+
+
+def is_credential(before: str, after: str) -> bool:
+    """Whether a value is assigned to a credential's name or is the password in a URL."""
+    return bool(_CREDENTIAL.search(before) or after.startswith("@") and _URL_USER.search(before))
 
 
-def certain_label(value: str, before: str, after: str) -> bool | None:
-    """True for surely secret findings, False for surely harmless ones, None for the others."""
+def certain_label(value: str, before: str, after: str, words: frozenset[str] = frozenset()) -> bool | None:
+    """True for surely secret findings, False for surely harmless ones, None for the others.
+
+    A common word after a colon that a sentence goes on from ("password: must be") is no credential.
+    """
+    if _PROVIDER.fullmatch(value):
+        return True
+    if is_credential(before, after):
+        return not (value.lower() in words and before.endswith(": ") and re.match(r",? [^\W\d_]", after))
     if _HARMLESS.fullmatch(value) or after.startswith(("@", "://")) or re.search(r"(?:://\S*|@|www\.\S*)\Z", before):
         return False
-    if _PROVIDER.fullmatch(value) or _CREDENTIAL.search(before):
-        return True
     return None
 
 
@@ -76,7 +117,7 @@ def features(value: str, before: str, after: str, path: str | None, words: froze
     return [float(x) for x in (
         len(value), changes / max(1, len(value) - 1), entropy, kinds.count("0") / len(value), kinds.count("A") / len(value),
         covered / len(value), bool(_TEST_PATH.search(path or "")), (path or "").count("/"),
-        bool(_CREDENTIAL.search(before)), sum(w in words for w in beside) / 3,
+        is_credential(before, after), sum(w in words for w in beside) / 3,
         before[-1:] in ("=", '"', "'", ":"), after[:1] in ("@", ":", "."))]
 
 
@@ -87,7 +128,9 @@ class Forest:
         self.trees, self.words = trees, words
 
     def is_secret(self, value: str, before: str, after: str, path: str | None) -> float:
-        """Mean probability over the trees."""
+        """Mean probability over the trees; 1 or 0 where a credential's name settles it."""
+        if is_credential(before, after):
+            return float(certain_label(value, before, after, self.words))
         x, total = features(value, before, after, path, self.words), 0.0
         for feature, cut, left, right, share in self.trees:
             node = 0
@@ -119,9 +162,9 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "source").mapInArrow(run, FINDING)
 
 
-def certain_findings(found: DataFrame) -> DataFrame:
+def certain_findings(found: DataFrame, words: frozenset[str] = frozenset()) -> DataFrame:
     """The findings whose nature is certain, with ``secret`` 1 or 0."""
-    label = F.udf(lambda v, b, a: None if (x := certain_label(v, b, a)) is None else int(x), "int")
+    label = F.udf(lambda v, b, a: None if (x := certain_label(v, b, a, words)) is None else int(x), "int")
     return found.withColumn("secret", label("value", "before", "after")).where("secret IS NOT NULL")
 
 
@@ -157,7 +200,8 @@ def train(labelled: DataFrame, words: frozenset[str]) -> Forest:
 
 def default_forest(docs: DataFrame) -> Forest:
     """A forest trained on the certain findings of ``docs`` themselves."""
-    return train(certain_findings(find_candidates(docs)), dictionary(docs))
+    words = dictionary(docs)
+    return train(certain_findings(find_candidates(docs), words), words)
 
 
 def find_secrets(docs: DataFrame, forest: Forest) -> DataFrame:

@@ -143,6 +143,27 @@ def test_secrets_are_masked_and_other_numbers_kept(spark):
     assert secrets.find_secrets(docs, secrets.default_forest(docs.limit(0))).count() == 0
 
 
+#: Made-up credentials that open nothing: the text around them, and the value.
+CREDENTIALS = [
+    ('password = "{}" ', "Tr0ub4dor&3"), ("password={} ", "letmein"), ("DB_PASS: '{}'\n", "a b, c"), ('{{"api_key": "{}"}}', "q7!"),
+    ("db://user:{}@host/base ", "hunter"), ("amqp://u:{}@10.0.0.1 ", "p@ss:w0rd"), ("https://x.org/a?v=1&token={}&b=2 ", "0123456789abcdef"),
+    ("Server=s;Password={};User=u ", "x;y&z"), ("secret_key = '{}'", "123456789012"), ('"{{\\"pwd\\": \\"{}\\"}}"', "ab/cd")]
+
+
+def test_credentials_of_any_form_are_masked(spark):
+    texts = [f"{prose(9)} {around.format(value)} {prose(5)}" for around, value in CREDENTIALS]
+    docs = table(spark, texts + [f"{prose(9)} {RNG.randrange(10 ** 15, 10 ** 16)} a{i}bcdefghijk@x.org" for i in range(40)])
+    found = secrets.find_secrets(docs, secrets.default_forest(docs)).collect()
+    assert {(r.doc_id, r.value) for r in found} == {(i, value) for i, (_, value) in enumerate(CREDENTIALS)}
+
+
+@pytest.mark.parametrize("text", [
+    "password = None", "token: str", "secret=${SECRET}", 'auth = os.environ["AUTH"]', "password = read_password()", "http://host:8080/a@b",
+    "compass: north", "mail me@x.org", "password: ", "token = '***'"])
+def test_what_is_no_value_is_no_candidate(text):
+    assert not list(secrets.candidates(text))
+
+
 def test_different_texts_without_an_id_or_with_the_same_one_stay(spark):
     import corpus_pipeline
 
