@@ -115,3 +115,25 @@ def overdue_customers(ledger: DataFrame, obs_end: Column, max_weeks: float = 52)
             .where((F.col("last_seen_since_in_weeks") <= max_weeks) & (F.col("ratio") > 1))
             .select("customer_id", "last_purchase_date", "last_seen_since_in_weeks",
                     "avg_purchase_pattern_in_weeks", "ratio"))
+
+
+def retention_cohorts(ledger: DataFrame, obs_end: Column) -> DataFrame:
+    """For each month in which customers bought first, who still bought in each month up to the observation end, and how much.
+
+    The customers' months are summed within the ledger's partitions; what is left,
+    one row per cohort and month, is set against the full calendar, so that months
+    without buyers are there too.
+    """
+    month = F.trunc("bill_date", "month")
+    months = ledger.groupBy("customer_id", month.alias("month")).agg(F.sum("net_sales_amount").alias("amount"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    bought = (months.withColumn("cohort_month", first).groupBy("cohort_month", since)
+              .agg(F.count(F.lit(1)).alias("customers"), F.sum("amount").alias("amount")))
+    last = F.months_between(F.trunc(obs_end, "month"), "cohort_month").cast("int")
+    calendar = bought.where("months_since = 0").select("cohort_month", F.col("customers").alias("cohort_size"),
+                                                       F.explode(F.sequence(F.lit(0), last)).alias("months_since"))
+    customers = F.coalesce("customers", F.lit(0)).cast("long")
+    return calendar.join(bought, ["cohort_month", "months_since"], "left").select(
+        "cohort_month", "months_since", "cohort_size", customers.alias("customers"), (customers / F.col("cohort_size")).alias("retention"),
+        F.coalesce("amount", F.lit(0)).cast("decimal(28,2)").alias("amount"))

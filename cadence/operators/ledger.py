@@ -61,6 +61,33 @@ def daily_ledger(invoices: DataFrame) -> DataFrame:
                  F.sum("net_sales_units").cast("long").alias("net_sales_units")))
 
 
+def restated_days(lines: DataFrame, closed_at) -> DataFrame:
+    """Ledger days that lines loaded at or after ``closed_at`` changed, with the sums before and after.
+
+    ``lines`` are those that the ledger is made of. Both states of an invoice come
+    from one grouping, and then both states of a day, so the ledgers are never
+    joined. A late line can also move its invoice to another day or change its sign:
+    then one day shrinks or goes, another grows or comes.
+    """
+    early = F.col("loaded_at") < F.lit(str(closed_at)).cast("timestamp_ntz")
+    usable = F.col("customer_id").isNotNull() & F.col("bill_number").isNotNull() & F.col("country").isNotNull()
+
+    def state(name: str, part: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("state"), F.max(F.when(part, F.col("bill_date"))).alias("bill_date"),
+            F.sum(F.when(part, F.col("net_sales_amount"))).cast(AMOUNT).alias("amount"),
+            F.coalesce(F.sum(F.when(part, F.col("net_sales_units"))), F.lit(0)).cast("long").alias("units"))
+
+    invoices = (lines.where(usable).groupBy("country", "customer_id", "bill_number")
+                .agg(F.array(state("before", early), state("after", F.lit(True))).alias("states"))
+                .select("country", "customer_id", F.inline("states")).where(F.col("amount") > 0))
+    sums = [F.sum(F.when(F.col("state") == state, F.col(c))).cast(kind).alias(f"{c}_{state}")
+            for state in ("before", "after") for c, kind in (("amount", AMOUNT), ("units", "long"))]
+    days = invoices.groupBy("country", "customer_id", "bill_date").agg(*sums)
+    same = F.col("amount_before").eqNullSafe(F.col("amount_after")) & F.col("units_before").eqNullSafe(F.col("units_after"))
+    return days.where(~same)
+
+
 def by_customer(ledger: DataFrame) -> DataFrame:
     """Hash-partition the ledger by customer once.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.dates import as_timestamp, model_version_label
 from cadence.functions.numeric import safe_ratio
-from cadence.operators import bgnbd, features, ledger as led, rfm as rfm_ops, tenants
+from cadence.operators import bgnbd, features, ledger as led, rfm as rfm_ops, spend, tenants
 from cadence.operators.common import broadcast_if_small
 from cadence.operators import drift
 from cadence.session import metrics_table, run_dir, shared_dir
@@ -26,6 +26,7 @@ from cadence.sources import sinks, tables
 
 AS_OF = "2024-07-22"
 RUN_TS = "2024-07-22 06:00:00"
+CLOSED_AT = "2024-07-01 00:00:00"
 HORIZON_WEEKS = 12
 ACTIVE_WEEKS = 52
 
@@ -89,6 +90,11 @@ def daily_ledger(spark: SparkSession, data_dir: str, as_of=AS_OF, out_dir: str |
     return sinks.write_table(ledger, f"{out}/ledger")
 
 
+def ledger_restatement(spark: SparkSession, data_dir: str, as_of=AS_OF, closed_at=CLOSED_AT) -> DataFrame:
+    """Ledger days of closed months that changed through lines loaded after the close."""
+    return led.restated_days(churn_data(spark, data_dir, as_of).closed, closed_at)
+
+
 def customer_source_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted distinct source account ids per country and customer (any date)."""
     lines = tables.invoice_lines(spark, data_dir)
@@ -180,6 +186,12 @@ def overdue_customers(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFr
     return features.overdue_customers(d.ledger, d.obs_end, ACTIVE_WEEKS)
 
 
+def customer_retention_cohorts(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Buyers and sales of every cohort of new customers, month by month."""
+    d = churn_data(spark, data_dir, as_of)
+    return features.retention_cohorts(d.ledger, d.obs_end)
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Approximate distinct buyers per country and month.
 
@@ -286,6 +298,24 @@ def score_churn(spark: SparkSession, data_dir: str, as_of=AS_OF, out_dir: str |
     return sinks.write_table(scores, f"{out}/scores")
 
 
+def customer_value_forecast(spark: SparkSession, data_dir: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Write and return each scored customer's expected sales over the next 12 weeks.
+
+    Expected purchases come from the churn model, the amount of each from a spend
+    model fitted to the same customers.
+    """
+    elig, params, d = _fit(spark, data_dir, as_of)
+    model = spend.fit_spend(elig)
+    amount = spend.expected_amount(F.col("frequency"), F.col("monetary_value"), model)
+    x, tx, T = (F.col(c).cast("double") for c in ("frequency", "recency", "tenure"))
+    forecast = elig.select("customer_id", amount.alias("expected_amount_per_purchase_week"),
+                           (amount * bgnbd.expected_purchases(x, tx, T, HORIZON_WEEKS, params)).alias("expected_sales_next_12weeks"))
+    stored = sinks.write_table(forecast, f"{out_dir or run_dir(spark, 'customer_value_forecast')}/forecast")
+    elig.unpersist()
+    d.ledger.unpersist()
+    return stored
+
+
 def churn_risk_by_country(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     scores, d = _scores(spark, data_dir, as_of)
     countries = d.ledger.select("customer_id", "country").distinct()
@@ -354,15 +384,11 @@ def active_scored_customers(spark: SparkSession, data_dir: str, as_of=AS_OF) ->
 def build_report(scores: DataFrame, d: ChurnData, run_ts=RUN_TS) -> DataFrame:
     """Assemble the 32-column report from scores and ledger features."""
     rows = _report_rows(scores, d)
-    versions = (d.ledger.select("country").distinct()
-                .select("country", model_version_label(F.col("country"), d.obs_end).alias("model_version")))
     report = (rows
               .join(features.purchase_cadence(d.ledger), "customer_id", "left")
               .join(features.average_monthly_sales(d.ledger).select("customer_id", "avg_monthly_sale"),
                     "customer_id", "left")
-              .join(features.monthly_breakup(d.ledger, d.obs_end), "customer_id", "left")
-              # One row per ledger country: adaptive execution broadcasts it once measured.
-              .join(versions, "country", "left"))
+              .join(features.monthly_breakup(d.ledger, d.obs_end), "customer_id", "left"))
     return report.select(
         "country", "customer_id",
         F.array_join("source_customer_ids", ",").alias("source_customer_ids"),
@@ -376,7 +402,8 @@ def build_report(scores: DataFrame, d: ChurnData, run_ts=RUN_TS) -> DataFrame:
         F.lit(None).cast("string").alias("priority_bucket"),
         "avg_monthly_sale",
         *[f"last_month_{j}_sales" for j in range(12, 0, -1)],
-        "last_12_month_total_sales", "model_version",
+        "last_12_month_total_sales",
+        model_version_label(F.col("country"), d.obs_end).alias("model_version"),
         as_timestamp(run_ts).alias("execution_date"))
 
 

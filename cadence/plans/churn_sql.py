@@ -59,6 +59,38 @@ REJECTED_INVOICES_SQL = LEDGER_STAGES + "SELECT * FROM invoices WHERE net_sales_
 
 DAILY_LEDGER_SQL = LEDGER_STAGES + "SELECT * FROM ledger"
 
+# Ledger days before and after the lines loaded since 1 July 2024.
+LEDGER_RESTATEMENT_SQL = LEDGER_STAGES + """,
+old_invoices AS (
+  SELECT country, customer_id, max(bill_date) AS bill_date, sum(net_sales_amount) AS amount, coalesce(sum(net_sales_units), 0) AS units
+  FROM closed WHERE customer_id IS NOT NULL AND bill_number IS NOT NULL AND loaded_at < TIMESTAMP '2024-07-01 00:00:00'
+  GROUP BY country, customer_id, bill_number HAVING sum(net_sales_amount) > 0
+),
+old_ledger AS (
+  SELECT country, customer_id, bill_date, CAST(sum(amount) AS DECIMAL(28,2)) AS amount_before, CAST(sum(units) AS BIGINT) AS units_before
+  FROM old_invoices GROUP BY country, customer_id, bill_date
+)
+SELECT country, customer_id, bill_date, amount_before, units_before, net_sales_amount AS amount_after, net_sales_units AS units_after
+FROM old_ledger FULL JOIN ledger USING (country, customer_id, bill_date)
+WHERE amount_before IS DISTINCT FROM net_sales_amount OR units_before IS DISTINCT FROM net_sales_units
+"""
+
+CUSTOMER_RETENTION_COHORTS_SQL = LEDGER_STAGES + """,
+cohorts AS (SELECT customer_id, date_trunc('month', min(bill_date)) AS cohort_month FROM ledger GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month),
+calendar AS (
+  SELECT cohort_month, cohort_size, unnest(range(0, date_diff('month', cohort_month, (SELECT obs_end FROM obs)) + 1)) AS months_since FROM sizes
+),
+bought AS (
+  SELECT cohort_month, date_diff('month', cohort_month, bill_date) AS months_since,
+         count(DISTINCT customer_id) AS customers, sum(net_sales_amount) AS amount
+  FROM ledger JOIN cohorts USING (customer_id) GROUP BY ALL
+)
+SELECT CAST(cohort_month AS DATE) AS cohort_month, months_since, cohort_size, coalesce(customers, 0) AS customers,
+       coalesce(customers, 0) / cohort_size AS retention, CAST(coalesce(amount, 0) AS DECIMAL(28,2)) AS amount
+FROM calendar LEFT JOIN bought USING (cohort_month, months_since)
+"""
+
 CUSTOMER_SOURCE_IDS_SQL = LEDGER_STAGES + """
 SELECT country, customer_id,
        coalesce(list_sort(list(DISTINCT source_customer_id) FILTER (WHERE source_customer_id IS NOT NULL)),
@@ -260,6 +292,8 @@ ORACLE_SQL = {
     "invoice_totals": INVOICE_TOTALS_SQL,
     "rejected_invoices": REJECTED_INVOICES_SQL,
     "daily_ledger": DAILY_LEDGER_SQL,
+    "ledger_restatement": LEDGER_RESTATEMENT_SQL,
+    "customer_retention_cohorts": CUSTOMER_RETENTION_COHORTS_SQL,
     "customer_source_ids": CUSTOMER_SOURCE_IDS_SQL,
     "ledger_stage_counts": LEDGER_STAGE_COUNTS_SQL,
     "last_seen": LAST_SEEN_SQL,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.dates import as_timestamp, period_label
 from cadence.functions.engagement import INDICATOR_NAMES, with_engagement_rates
-from cadence.operators import drift, segments
+from cadence.operators import clusters, drift, segments
 from cadence.operators.common import broadcast_if_small
 from cadence.session import metrics_table, run_dir
 from cadence.sources import sinks, tables
@@ -113,6 +113,14 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("contacts")))
 
 
+def segment_model_retrain(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train four new segments on the scored batch, save the model and return each row's new and present segment."""
+    rows = segments.engaged_rows(_prepared(spark, data_dir)).select("contact_id", "segment", *INDICATOR_NAMES)
+    model = clusters.train_clusters(rows, INDICATOR_NAMES)
+    model.write().save(f"{out_dir or run_dir(spark, 'segment_model_retrain')}/model")
+    return clusters.assign_clusters(model, rows).select("contact_id", "segment", "cluster")
+
+
 def monitoring_batch_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest execution date, its greatest model version, period label, row counts."""
     scored = tables.engagement_scored(spark, data_dir)

@@ -68,16 +68,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
-def read_matching(spark: SparkSession, folder: str, substring: str,
-                  fmt: str = "csv", schema: T.StructType | None = None) -> DataFrame:
-    """Read every file in ``folder`` whose name contains ``substring``."""
-    reader = spark.read.option("pathGlobFilter", f"*{substring}*")
-    if fmt == "csv":
-        reader = reader.option("header", True)
-        reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.format(fmt).load(folder)
-
-
 def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000,
                 connections: int = 8, properties: dict[str, str] | None = None) -> None:
     """Append ``df`` to a database table in batches of ``batch_size`` rows.

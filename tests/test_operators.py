@@ -315,6 +315,7 @@ def test_classification_report(spark):
     df = spark.createDataFrame([(0, 0), (0, 0), (0, 1), (1, 1), (1, 0)], "label int, prediction int")
     rep = {r["row_label"]: r for r in classify.classification_report(df).collect()}
     assert rep["1"]["precision"] == 0.5 and rep["1"]["recall"] == 0.5 and rep["1"]["support"] == 2
+    assert rep["accuracy"]["precision"] is None and rep["accuracy"]["recall"] is None
     assert rep["accuracy"]["f1"] == 0.6 and rep["weighted avg"]["support"] == 5
 
 
