@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.llm.tokens import word_encoder
+from cadence.llm.tokens import WordEncoder
 from cadence.sources.tables import read_table
 
 CAPACITY = 2048
@@ -163,7 +163,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
     ``sequence_id`` is the task's number and then the window's number in it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_file)
+        encoder = WordEncoder(tokenizer_file)
         end = np.array([END_ID], "<u4")
         first = TaskContext.get().partitionId() << 33
 
@@ -179,6 +179,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
                 yield _batch(rows, first)
                 rows = []
         yield _batch(rows, first)
+        encoder.clear()  # the worker lives on, for other tasks
 
     return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
 

@@ -10,6 +10,8 @@ quantile of the perplexities of trusted documents that the model hasn't read.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,19 +32,27 @@ ACCEPTED, MARGIN = 0.995, 1.25
 
 BLOCK_CHARS = 16_000_000
 
+#: Characters whose n-grams are held at once, beside the distinct ones of a block. A longer text is held alone.
+CHUNK_CHARS = 1_000_000
+
 #: Characters that the model could meet beside those it knows.
 SPARE_CHARACTERS = 1
 
 
-def character_ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The document number of each character, and the n-gram that ends at it; zeros stand before a text."""
-    codes = [np.frombuffer((text.as_py() or "").replace("\0", " ").encode("utf-16-le", "surrogatepass"), "<u2") for text in texts]
-    gap = np.zeros(ORDER - 1, "<u2")
-    stream = np.concatenate([gap, *[part for own in codes for part in (own, gap)]]).astype(np.int64)
-    keys = np.zeros(len(stream) - ORDER + 1, np.int64)
-    for n in range(ORDER):
-        keys = keys << 16 | stream[n:len(stream) - ORDER + 1 + n]
-    return np.repeat(np.arange(len(codes)), [len(own) for own in codes]), keys[stream[ORDER - 1:] > 0]
+def character_ngrams(texts: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The document number of each character, and the n-gram that ends at it, for a bounded number at a time; zeros stand before a text."""
+    gap, first, held, size = np.zeros(ORDER - 1, "<u2"), 0, [], 0
+    for number, text in enumerate(texts, 1):
+        held.append(np.frombuffer((text.as_py() or "").replace("\0", " ").encode("utf-16-le", "surrogatepass"), "<u2"))
+        size += len(held[-1])
+        if size > CHUNK_CHARS or number == len(texts):
+            stream = np.concatenate([gap, *[part for own in held for part in (own, gap)]]).astype(np.int64)
+            keys = np.zeros(len(stream) - ORDER + 1, np.int64)
+            for n in range(ORDER):
+                keys <<= 16
+                keys |= stream[n:len(stream) - ORDER + 1 + n]
+            yield np.repeat(np.arange(first, number), [len(own) for own in held]), keys[stream[ORDER - 1:] > 0]
+            first, held, size = number, [], 0
 
 
 def _suffix(gram: str, order: int) -> Column:
@@ -93,12 +103,14 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     chosen = trusted.select(block_of(F.col("doc_id"), number).alias("block"), "doc_id").distinct()
 
     def count(table: pa.Table, trusted: pa.Table) -> pa.Table:
-        of, keys = character_ngrams(table.column("text"))
         known = np.isin(table.column("doc_id").to_numpy().astype(float), trusted.column("doc_id").to_numpy())
-        grams, n = np.unique(keys, return_counts=True)
-        own, n = np.unique(keys[known[of]], return_counts=True)
-        counts = np.zeros(len(grams), np.int64)
-        counts[np.searchsorted(grams, own)] = n
+        grams, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for of, keys in character_ngrams(table.column("text")):
+            own, places = np.unique(keys, return_inverse=True)
+            grams.append(own)
+            counts.append(np.bincount(places[known[of]], minlength=len(own)))
+        grams, places = np.unique(np.concatenate(grams), return_inverse=True)
+        counts = np.bincount(places, np.concatenate(counts), len(grams)).astype(np.int64)
         block = table.column("block")[0].as_py() if table.num_rows else 0
         return pa.table({"block": pa.array(np.full(len(grams), block, np.int32)), "gram": grams, "n": counts})
 
@@ -107,11 +119,15 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     answers = asked.select("block", "gram").join(found, "gram")
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        of, keys = character_ngrams(table.column("text"))
         answers = answers.sort_by("gram")
-        bits = -np.log2(answers.column("p").to_numpy())
-        own = bits[np.searchsorted(answers.column("gram").to_numpy(), keys)] if len(keys) else np.zeros(0)
-        sums, sizes = np.bincount(of, own, minlength=table.num_rows), np.bincount(of, minlength=table.num_rows)
+        grams, bits = answers.column("gram").to_numpy(), -np.log2(answers.column("p").to_numpy())
+        sums, sizes = np.zeros(table.num_rows), np.zeros(table.num_rows, np.int64)
+        for of, keys in character_ngrams(table.column("text")):
+            if len(of):
+                first = of[0]
+                own, held = np.bincount(of - first, bits[np.searchsorted(grams, keys)]), np.bincount(of - first)
+                sums[first:first + len(own)] += own
+                sizes[first:first + len(held)] += held
         return pa.table({"doc_id": table.column("doc_id"), "lang": table.column("lang"),
                          "perplexity": pa.array(2 ** (sums / np.maximum(sizes, 1)), pa.float64(), mask=sizes == 0)})
 

@@ -25,6 +25,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.operators.common import checkpointed
 from cadence.session import run_dir
 from cadence.sources.tables import read_table
 
@@ -33,8 +34,8 @@ TREES, DEPTH, SEED = 40, 8, 17
 #: At most so many labelled findings are used for fitting, half of each kind.
 TRAIN_ROWS = 20_000
 
-#: Most frequent words of a bounded sample of the corpus that make up the dictionary, and the sample's documents.
-DICTIONARY_WORDS, DICTIONARY_DOCUMENTS = 2_000, 2_000
+#: The dictionary holds so many of the corpus' words, the most frequent ones.
+DICTIONARY_WORDS = 2_000
 
 MASK = "[SECRET]"
 
@@ -141,10 +142,8 @@ class Forest:
 
 
 def dictionary(docs: DataFrame) -> frozenset[str]:
-    """The most frequent plain words of a bounded sample of documents."""
-    sample = docs.where("text IS NOT NULL").orderBy(F.xxhash64("doc_id")).select("doc_id").limit(DICTIONARY_DOCUMENTS)
-    words = (docs.join(F.broadcast(sample), "doc_id").select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-             .where("length(word) > 2").groupBy("word").count())
+    """The most frequent plain words of all documents."""
+    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("length(word) > 2").groupBy("word").count()
     return frozenset(row.word for row in words.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect())
 
 
@@ -201,7 +200,7 @@ def train(labelled: DataFrame, words: frozenset[str]) -> Forest:
 def default_forest(docs: DataFrame) -> Forest:
     """A forest trained on the certain findings of ``docs`` themselves."""
     words = dictionary(docs)
-    return train(certain_findings(find_candidates(docs), words), words)
+    return train(checkpointed(certain_findings(find_candidates(docs), words)), words)
 
 
 def find_secrets(docs: DataFrame, forest: Forest) -> DataFrame:

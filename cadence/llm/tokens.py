@@ -59,9 +59,3 @@ class WordEncoder(dict):
         if _NO_SPACES.search(text):
             return np.frombuffer(self._any_ids(text), "<u4")
         return np.frombuffer(b"".join(map(self.__getitem__, text.split())), "<u4")
-
-
-@functools.cache
-def word_encoder(path: str) -> WordEncoder:
-    """One encoder for all tasks of a Python worker, so that words are learnt once."""
-    return WordEncoder(path)

@@ -43,6 +43,9 @@ LEAST_PROBABILITY = 0.3
 
 RIDGE = 1.0
 
+#: Words whose features a task remembers while it scores texts.
+REMEMBERED_WORDS = 200_000
+
 _MARKS = string.punctuation + "¡¿«»“”„’…"
 
 
@@ -182,9 +185,9 @@ class Scorer:
             super().__init__()
             self.kept = kept
 
-        def __missing__(self, word: str) -> list[int]:
-            found = [f for f in word_features(word) if f in self.kept]
-            if len(self) < 500_000:
+        def __missing__(self, word: str) -> tuple[int, ...]:
+            found = tuple(f for f in word_features(word) if f in self.kept)
+            if len(self) < REMEMBERED_WORDS:
                 self[word] = found
             return found
 

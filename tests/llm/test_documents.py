@@ -58,6 +58,18 @@ def test_quality_keeps_rows_that_share_an_id_but_not_a_language(spark):
     assert sorted(((r.doc_id, r.lang) for r in found), key=str) == sorted(((r[0], r[2]) for r in rows), key=str)
 
 
+def test_chunks_of_a_block_give_the_same_perplexities(spark, monkeypatch):
+    docs = table(spark, [prose(RNG.randint(0, 80)) for _ in range(60)] + [None, "x" * 5000])
+    trusted = spark.range(30).toDF("doc_id")
+    whole = sorted(map(tuple, quality.perplexities(docs, trusted).collect()))
+    texts = docs.select("text").toArrow().column(0)
+    want = [np.concatenate(part) for part in zip(*quality.character_ngrams(texts), strict=True)]
+    monkeypatch.setattr(quality, "CHUNK_CHARS", 700)
+    parts = list(quality.character_ngrams(texts))
+    assert len(parts) > 5 and all(np.array_equal(np.concatenate(p), w) for p, w in zip(zip(*parts, strict=True), want, strict=True))
+    assert len(whole) == 62
+
+
 def test_interpolated_probabilities_sum_to_one(spark):
     text = "abracadabra abacus"
     codes = [0, 0, 0, *map(ord, text)]
@@ -168,9 +180,11 @@ def test_different_texts_without_an_id_or_with_the_same_one_stay(spark):
     import corpus_pipeline
 
     texts = [prose(80) for _ in range(6)]
-    rows = [(i, t, "xx", "a/b", len(t)) for i, t in zip([None, None, None, 7, 7, 8, 5, None], [*texts, texts[5], texts[0]], strict=True)]
-    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "")
-    assert kept.columns == [field.split()[0] for field in DOCS.split(", ")]
+    rows = [(i, t, "xx", "a/b", len(t), "x") for i, t in zip([None, None, None, 7, 7, 8, 5, None], [*texts, texts[5], texts[0]], strict=True)]
+    docs = spark.createDataFrame(rows, f"{DOCS}, row_0 string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns and {r.row_0 for r in kept.collect()} == {"x"}
+    assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").count() == 0
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
         zip([None, None, None, 7, 7, 5], texts, strict=True), key=str)
 
