@@ -1,7 +1,10 @@
 """Preparation of a training corpus: toxic documents, near-duplicates and leaked test items go, secrets are masked, the rest is packed.
 
 Every stage takes (spark, docs, data_dir) and returns a table that is stored and
-read again as the next one's documents.
+read again as the next one's documents. They need the columns doc_id, text and
+source; others, with any names, stay as they are until the last stage. Null texts
+count as empty, and null ids as documents of their own; a stage of an empty table
+gives an empty one.
 """
 
 from __future__ import annotations
@@ -12,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm import decontamination, packing, secrets, simhash, toxicity
-from cadence.operators.common import checkpointed
 from cadence.session import run_dir
+from cadence.sources.sinks import write_table
 from cadence.sources.tables import read_table
 
 
@@ -24,11 +27,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each near-duplicate group: the one with the smallest id. Rows without an id or with the same one are documents of their own."""
-    rows = checkpointed(docs.withColumn("row", F.monotonically_increasing_id()))
-    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row")
-    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first).select("row")
-    return rows.join(kept, "row", "left_semi").select(docs.columns)
+    taken = {c.lower() for c in docs.columns}
+    row = next(name for name in (f"row_{i}" for i in range(len(taken) + 1)) if name not in taken)
+    rows = write_table(docs.withColumn(row, F.monotonically_increasing_id()), f"{run_dir(spark, 'near_duplicates')}/numbered")
+    groups = simhash.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).withColumnRenamed("doc_id", row)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row].alias(row)
+    kept = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(first).select(row)
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
