@@ -58,7 +58,7 @@ _TEST_PATH = re.compile(r"test|example|sample|mock|fixture|docs?\b", re.I)
 _KINDS = str.maketrans({**dict.fromkeys("abcdefghijklmnopqrstuvwxyz", "a"), **dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "A"),
                         **dict.fromkeys("0123456789", "0"), **dict.fromkeys("+/_-=", "-")})
 
-FINDING = "doc_id long, start long, value string, before string, after string, path string"
+FINDING = "doc_id long, start long, value string, before string, after string, path string, secret double"
 
 
 def _assigned(text: str) -> Iterator[tuple[int, int]]:
@@ -147,26 +147,20 @@ def dictionary(docs: DataFrame) -> frozenset[str]:
     return frozenset(row.word for row in words.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect())
 
 
-def find_candidates(docs: DataFrame) -> DataFrame:
-    """All candidates of ``docs`` (doc_id, text, source), with the text beside them."""
+def certain_findings(docs: DataFrame, words: frozenset[str] = frozenset()) -> DataFrame:
+    """The candidates of ``docs`` (doc_id, text, source) whose nature is certain, with the text beside them and ``secret`` 1 or 0."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc_id.as_py(), *found, source.as_py()) for doc_id, text, source in zip(*batch.columns, strict=True)
-                    for found in candidates(text.as_py())]
-            types = [pa.int64(), pa.int64(), *[pa.string()] * 4]
-            columns = list(zip(*rows, strict=True)) or [[]] * 6
+            rows = [(doc_id.as_py(), *found, source.as_py(), float(label)) for doc_id, text, source in zip(*batch.columns, strict=True)
+                    for found in candidates(text.as_py()) if (label := certain_label(*found[1:], words)) is not None]
+            types = [pa.int64(), pa.int64(), *[pa.string()] * 4, pa.float64()]
+            columns = list(zip(*rows, strict=True)) or [[]] * 7
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
                                              [field.split()[0] for field in FINDING.split(", ")])
 
     return docs.select("doc_id", "text", "source").mapInArrow(run, FINDING)
 
 
-def certain_findings(found: DataFrame, words: frozenset[str] = frozenset()) -> DataFrame:
-    """The findings whose nature is certain, with ``secret`` 1 or 0."""
-    label = F.udf(lambda v, b, a: None if (x := certain_label(v, b, a, words)) is None else int(x), "int")
-    return found.withColumn("secret", label("value", "before", "after")).where("secret IS NOT NULL")
-
-
 def train(labelled: DataFrame, words: frozenset[str]) -> Forest:
     """Fit the forest on labelled findings (value, before, after, path, secret 0 or 1).
 
@@ -177,8 +171,14 @@ def train(labelled: DataFrame, words: frozenset[str]) -> Forest:
     order = F.xxhash64("value", "before", "after", "path")
     chosen = (ranked.where("secret = 1").orderBy(order).limit(TRAIN_ROWS // 2)
               .union(ranked.where("secret = 0").orderBy(order).limit(TRAIN_ROWS // 2)))
-    measured = F.udf(lambda v, b, a, p: features(v, b or "", a or "", p, words), "array<double>")
-    rows = chosen.select("secret", measured("value", "before", "after", "path").alias("x")).cache()
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            value, before, after, path, secret = (column.to_pylist() for column in batch.columns)
+            found = [features(v, b or "", a or "", p, words) for v, b, a, p in zip(value, before, after, path, strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(secret, pa.float64()), pa.array(found, pa.list_(pa.float64()))], ["secret", "x"])
+
+    rows = chosen.mapInArrow(measure, "secret double, x array<double>").cache()
     kinds = [row.secret for row in rows.select("secret").distinct().collect()]
     if len(kinds) < 2:
         rows.unpersist()
@@ -200,7 +200,7 @@ def train(labelled: DataFrame, words: frozenset[str]) -> Forest:
 def default_forest(docs: DataFrame) -> Forest:
     """A forest trained on the certain findings of ``docs`` themselves."""
     words = dictionary(docs)
-    return train(checkpointed(certain_findings(find_candidates(docs), words)), words)
+    return train(checkpointed(certain_findings(docs, words)), words)
 
 
 def find_secrets(docs: DataFrame, forest: Forest) -> DataFrame:
