@@ -441,7 +441,7 @@ def routed_report(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts=RUN_TS
 
 def tenant_tables(spark: SparkSession) -> str:
     """The lasting report tables of all tenants; every run appends to them."""
-    return f"{shared_dir(spark)}/cadence/churn_tables"
+    return f"{shared_dir(spark)}/cadence/tenant_reports"
 
 
 def churn_report_publish(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts=RUN_TS,
@@ -481,8 +481,8 @@ def weekly_run_restart(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts=R
                        tables_root: str | None = None) -> DataFrame:
     """Publish a run that stops after its first tenant, then resume it.
 
-    The resumed run skips tenants already committed and rewrites none of
-    their rows, so the tenant tables end with each report row exactly once.
+    The resumed run replaces its own rows only, so the tenant tables end with
+    each report row exactly once.
     Returns (tenant, country, customer_id, execution_date) of the final
     tables.
     """

@@ -1,81 +1,45 @@
-"""Appending report rows to per-tenant tables, restartable without loss or
-duplicates.
+"""Appending report rows to per-tenant tables, restartable without loss or duplicates.
 
-Layout below ``root``::
-
-    {tenant}/run_id={run}/attempt={attempt}/   rows one attempt wrote
-    _commits/                                  one row per committed (tenant, run)
-
-A tenant's rows become visible only when its commit row is appended, after
-its files are complete. A run that stops part-way leaves uncommitted
-attempt folders, which readers ignore; resuming the same run skips tenants
-already committed and writes the others in a new attempt. Earlier runs are
-never touched, so a rerun under a new run id appends the rows again, as an
-append-only table does.
+Every tenant's table is the folder ``tenant={name}`` below ``root``, with one
+partition per run. A run writes its partitions with Spark's dynamic partition
+overwrite: resuming it replaces what it had written itself, whether whole or cut
+short, and touches no other run. A rerun under a new run id adds its rows again,
+as an append-only table does.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-COMMITS_SCHEMA = "tenant string, run_id string, attempt string, path string, rows bigint, committed_at timestamp"
-
 
-def _commits(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(COMMITS_SCHEMA).parquet(f"{root}/_commits")
-    except AnalysisException:
-        return spark.createDataFrame([], COMMITS_SCHEMA)
+from cadence.sources.sinks import replace_partitions
 
 
 def publish_report(spark: SparkSession, routed: DataFrame, root: str,
                    run_id: str | None = None, stop_after: int | None = None) -> DataFrame:
-    """Append ``routed`` (which has a ``tenant`` column) tenant by tenant.
+    """Add the rows of ``routed`` to the table of their ``tenant`` and return this run's rows.
 
-    ``stop_after`` ends the run after that many tenant appends, as an
-    interrupted run would. Returns the rows this run has committed so far.
+    ``stop_after`` ends the run after that many tenants, as an interruption would.
     """
     run_id = run_id or uuid.uuid4().hex
-    attempt = uuid.uuid4().hex
-    done = {r["tenant"] for r in _commits(spark, root).where(F.col("run_id") == run_id)
-            .select("tenant").distinct().collect()}
-    staged = routed.persist(StorageLevel.MEMORY_AND_DISK)
-    # The tenant list is configuration (a handful of rows), not data.
-    pending = sorted(r["tenant"] for r in staged.select("tenant").distinct().collect()
-                     if r["tenant"] not in done)
-    written = 0
-    for tenant in pending:
-        if stop_after is not None and written >= stop_after:
-            break
-        path = f"{root}/{tenant}/run_id={run_id}/attempt={attempt}"
-        rows = staged.where(F.col("tenant") == tenant)
-        rows.write.mode("errorifexists").parquet(path)
-        count = spark.read.parquet(path).count()
-        commit = spark.createDataFrame(
-            [(tenant, run_id, attempt, path, count)],
-            "tenant string, run_id string, attempt string, path string, rows bigint",
-        ).withColumn("committed_at", F.current_timestamp())
-        commit.write.mode("append").parquet(f"{root}/_commits")
-        written += 1
-    staged.unpersist()
-    return read_published(spark, root, run_id=run_id, schema_of=routed)
+    rows = routed
+    if stop_after is not None:
+        # The tenant list is configuration (a handful of rows), not data.
+        tenants = sorted(r["tenant"] for r in routed.select("tenant").distinct().collect())
+        rows = routed.where(F.col("tenant").isin(tenants[:stop_after]))
+    replace_partitions(rows.withColumn("run_id", F.lit(f"run-{run_id}")), root, ["tenant", "run_id"])
+    return read_published(spark, root, run_id, routed)
 
 
 def read_published(spark: SparkSession, root: str, run_id: str | None = None,
                    schema_of: DataFrame | None = None) -> DataFrame:
-    """Committed rows of every tenant table (of one run if ``run_id`` is given)."""
-    commits = _commits(spark, root)
+    """Rows of every tenant table (of one run if ``run_id`` is given), in the columns of ``schema_of``."""
+    reader = spark.read
+    if schema_of is not None:
+        reader = reader.schema(schema_of.withColumn("run_id", F.lit("")).schema)
+    rows = reader.parquet(root)
     if run_id is not None:
-        commits = commits.where(F.col("run_id") == run_id)
-    # One path per committed (tenant, run): a small list, bounded by runs x tenants.
-    paths = [r["path"] for r in commits.select("path").distinct().collect()]
-    if not paths:
-        if schema_of is None:
-            raise ValueError(f"no committed rows below {root}")
-        return spark.createDataFrame([], schema_of.schema)
-    return spark.read.parquet(*paths)
+        rows = rows.where(F.col("run_id") == f"run-{run_id}")
+    return rows.select(schema_of.columns if schema_of is not None else ["tenant", *[c for c in rows.columns if c not in ("tenant", "run_id")]])

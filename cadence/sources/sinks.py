@@ -42,6 +42,11 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write ``df`` to the table at ``path``; of its partitions, only those that ``df`` has rows for are replaced."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
 def csv_ready(df: DataFrame) -> DataFrame:
     """Join array columns with commas: CSV has no array type."""
     cols = []

@@ -1,25 +1,21 @@
 """A keyed table maintained by micro-batches: upsert by key, restart-safe.
 
-Each micro-batch writes the new absolute values of the keys it touched to
-``{root}/batch_id={n}/attempt={id}`` and then appends one commit row to
-``{root}/_commits``. Readers take the committed attempt of every batch and,
-per key, the row of the latest batch. A batch replayed after a failure
-writes a new attempt; its rows carry the same absolute values, so choosing
-either committed attempt gives the same table and nothing is counted twice.
-Uncommitted attempt folders are ignored. ``compact`` folds the change log
-into one snapshot batch so that reads stay proportional to the table, not
-to its history.
+Each micro-batch writes the new absolute values of the keys it touched to a
+partition of its own. A batch replayed after a failure replaces that partition
+(Spark's dynamic partition overwrite), so nothing is counted twice. Readers take,
+per key, the row of the latest batch. ``compact`` writes the current table as a
+snapshot, from which later reads start, so that they stay proportional to the
+table, not to its history.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-COMMITS = "batch_id long, attempt string, path string, snapshot boolean"
+from cadence.sources.sinks import replace_partitions
+
+CHANGES, SNAPSHOT = "changes", "snapshot"
 
 
 class KeyedTable:
@@ -30,58 +26,31 @@ class KeyedTable:
         self.keys = keys
         self.live = live
 
-    def _commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMITS).parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            return self.spark.createDataFrame([], COMMITS)
-
-    def upsert_batch(self, rows: DataFrame, batch_id: int, snapshot: bool = False) -> None:
+    def upsert_batch(self, rows: DataFrame, batch_id: int, part: str = CHANGES) -> None:
         """Record the absolute values of the keys in ``rows`` as of ``batch_id``."""
-        attempt = uuid.uuid4().hex
-        path = f"{self.root}/batch_id={batch_id}/attempt={attempt}"
-        rows.write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(int(batch_id), attempt, path, snapshot)], COMMITS) \
-            .write.mode("append").parquet(f"{self.root}/_commits")
-
-    def _paths(self) -> list[str]:
-        """The latest snapshot (if any) and one committed attempt per later batch."""
-        commits = self._commits()
-        snaps = commits.where(F.col("snapshot")).orderBy(F.desc("batch_id"), "path").limit(1).collect()
-        paths = []
-        if snaps:
-            last = snaps[0]["batch_id"]
-            paths.append(snaps[0]["path"])
-            commits = commits.where(F.col("batch_id") > last)
-        # One committed attempt per batch since the snapshot: a short list.
-        chosen = commits.where(~F.col("snapshot")).groupBy("batch_id").agg(F.min("path").alias("path"))
-        return paths + [r["path"] for r in chosen.collect()]
+        replace_partitions(rows.withColumns({"part": F.lit(part), "batch_id": F.lit(int(batch_id))}), self.root, ["part", "batch_id"])
 
     def maybe_compact(self, batch_id: int, every: int = 50) -> None:
-        """Fold the change log into a snapshot after every ``every`` batches."""
+        """Write a snapshot after every ``every`` batches."""
         if (batch_id + 1) % every == 0:
             self.compact(batch_id)
 
-    def current(self, schema: DataFrame | None = None) -> DataFrame:
-        """Latest committed row per key (deleted keys left out)."""
-        paths = self._paths()
-        if not paths:
-            if schema is None:
-                raise ValueError(f"no committed batches below {self.root}")
-            return self.spark.createDataFrame([], schema.schema)
-        data = self.spark.read.option("basePath", self.root).parquet(*paths)
-        values = [c for c in data.columns if c not in self.keys + ["batch_id", "attempt"]]
+    def current(self) -> DataFrame:
+        """Latest row per key (deleted keys left out)."""
+        data = self.spark.read.parquet(self.root)
+        last = data.where(F.col("part") == SNAPSHOT).agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            data = data.where(((F.col("part") == SNAPSHOT) & (F.col("batch_id") == last))
+                              | ((F.col("part") == CHANGES) & (F.col("batch_id") > last)))
+        values = [c for c in data.columns if c not in [*self.keys, "part", "batch_id"]]
         latest = (data.groupBy(*self.keys)
                   .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
                   .select(*self.keys, "v.*"))
-        if self.live:
-            latest = latest.where(F.col(self.live)).drop(self.live)
-        return latest
+        return latest.where(F.col(self.live)).drop(self.live) if self.live else latest
 
     def compact(self, batch_id: int) -> None:
-        """Write the current table as a snapshot at ``batch_id`` (the latest
-        committed batch) so later reads start from it."""
+        """Write the current table as a snapshot at ``batch_id``, the latest batch."""
         snapshot = self.current()
         if self.live:
             snapshot = snapshot.withColumn(self.live, F.lit(True))
-        self.upsert_batch(snapshot, batch_id, snapshot=True)
+        self.upsert_batch(snapshot, batch_id, SNAPSHOT)
