@@ -262,6 +262,17 @@ def test_density_matches_numpy(spark):
     assert np.allclose([r["density"] for r in rows], want, rtol=1e-9, atol=1e-15)
 
 
+def test_density_of_many_values_is_exact_far_out_too(spark):
+    rng = np.random.default_rng(8)
+    values = np.concatenate([rng.normal(size=3000), rng.exponential(size=1000) * 3, [60.0, 60.0, 61.5]])
+    rows = sorted(drift.density_curves(long_frame(spark, values, [])).collect(), key=lambda r: r["point"])
+    h = values.std(ddof=1) * len(values) ** (-0.2)
+    x = np.array([r["x"] for r in rows])
+    want = np.exp(-((x[:, None] - values[None, :]) / h) ** 2 / 2).sum(axis=1) / (len(values) * h * math.sqrt(2 * math.pi))
+    assert want.min() < 1e-100
+    assert np.allclose([r["density"] for r in rows], want, rtol=1e-9, atol=1e-300)
+
+
 def test_silhouette_example(spark):
     df = spark.createDataFrame([(0.0, "a"), (1.0, "a"), (4.0, "b"), (5.0, "b")], "p double, segment string")
     assert segments.silhouette(df, ["p"]).first()["accuracy"] == 0.746
