@@ -2,19 +2,20 @@
 
 Markup is stripped to one line per block element. Menus, headers, footers,
 sidebars, notices, adverts, forms and reader comments hold no main text and are
-left out. Where article elements mark the text, the one with the most text is
-kept. Elsewhere text lengths are summed over a sliding window of lines: the sums
-surge where the article begins and dive where it ends for good, and all between
-is kept, whatever was left out in its midst. Pages are independent of each
-other, so the work is one narrow pass over the table.
+left out. Every line then weighs as much as it looks like prose, and the weights
+are summed over a sliding window of lines. Where the sums surge there is text:
+all lines around, from one dive of the sums to the next, are kept. A page may
+hold several such stretches. An article element only adds weight to its lines.
+Pages are independent of each other, so the work is one narrow pass over the
+table.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +25,21 @@ from cadence.sources.tables import read_table
 #: Lines that are summed for one point of the distribution.
 WINDOW_LINES = 3
 
-#: Characters that a window must reach to count as text where no element marks the article.
-SURGE_CHARS = 80
+#: A line of this many characters has full weight, as has any line of an article element.
+FULL_CHARS = 80
+
+#: Least weight of a line in a paragraph, heading or list item: such text is rarely decoration, however short.
+TEXT_CHARS = 20
+
+#: Shares of the page's largest sum: a surge reaches the first, a dive falls to the second.
+SURGE_SHARE, DIVE_SHARE = 1 / 3, 1 / 24
 
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot "
     "th thead tr ul".split())
 _ARTICLES = frozenset(["article", "main"])
+_TEXT_BLOCKS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 _LEFT_OUT = frozenset(
     "aside button dialog datalist footer form head header iframe menu nav noscript object select svg template".split())
 
@@ -41,12 +49,16 @@ _AROUND = frozenset(
     "pagination replies sidebar".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
-#: Words in class, id or role that mark an element as something other than the article.
+#: Words in class, id or role that mark an element as something other than the article,
+#: if the name holds nothing else but words for places and boxes: "site-footer", but not "footer-design".
 _SIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer form header masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies reply search share sharing sidebar social sponsor sponsored subscribe toolbar "
     "widget".split())
+_PLACE_WORDS = frozenset(
+    "area article bar block body bottom box center column container content entry global inner item left link links list main "
+    "outer page panel post primary reader right secondary section site slot top unit user wrap wrapper".split())
 
 #: Elements whose end tag may be missing, with the start tags that end them, and the end tags of what holds them.
 _ROWS = frozenset("tbody tfoot thead tr".split())
@@ -64,15 +76,34 @@ _TAG = re.compile(
     r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(?:>|\Z)"
     r"|<[/!?a-z][^>]*+(?:>|\Z)", re.S | re.I)
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_SENTENCE_END = tuple(".!?:;…。！？")
+
+
+class Line(NamedTuple):
+    """A line of text, how many of its characters are links, whether a text block holds it, and whether an article element does."""
+
+    text: str
+    linked: int
+    in_text_block: bool
+    in_article: bool
+
+
+_GAP = [Line("", 0, False, False)] * WINDOW_LINES
 
 
 def _side_words(name: str, rest: str) -> set[str]:
     """What marks an element as something other than the article: its name, or words in its attributes."""
     if name in _LEFT_OUT:
         return {name}
+    found: set[str] = set()
     if name in _BLOCKS and name not in ("body", "html") and "=" in rest:
-        return {word for m in _MARKS.finditer(rest) for word in re.split("[^a-z]+", m[1].lower())} & _SIDE_WORDS
-    return set()
+        for marks in _MARKS.finditer(rest):
+            for mark in marks[1].strip("\"'").split():
+                words = {word.lower() for word in _WORDS.findall(mark)}
+                if words <= _SIDE_WORDS | _PLACE_WORDS:
+                    found |= words & _SIDE_WORDS
+    return found
 
 
 def _still_open(elements: list[str], name: str, is_end: bool) -> list[str]:
@@ -86,25 +117,30 @@ def _still_open(elements: list[str], name: str, is_end: bool) -> list[str]:
     return elements
 
 
-def text_lines(page: str) -> list[tuple[str, int]]:
-    """The lines of a page: text and the number of the article element around it (0: none).
-
-    An empty line stands for a menu, footer or the like outside of article elements.
-    """
-    lines: list[tuple[str, int]] = []
+def text_lines(page: str) -> list[Line]:
+    """The lines of a page. Empty ones stand for the bounds of article elements and for menus, footers and the like outside of them."""
+    lines: list[Line] = []
     parts: list[str] = []
-    at = article = articles = 0
+    linked: list[str] = []
+    at = 0
+    block, in_link = "", False
     side: list[str] = []  # the left-out element that is open, and the blocks that are open in it
+    open_articles: list[str] = []
+
+    def take(text: str) -> None:
+        parts.append(text)
+        if in_link:
+            linked.append(text)
 
     def close_line() -> None:
-        if text := " ".join(html.unescape("".join(parts)).split()):
-            lines.append((text, article))
+        if text := _plain("".join(parts)):
+            lines.append(Line(text, len(_plain("".join(linked))), block in _TEXT_BLOCKS, bool(open_articles)))
         parts.clear()
+        linked.clear()
 
-    open_articles: list[str] = []
     for tag in _TAG.finditer(page):
         if not side:
-            parts.append(page[at:tag.start()])
+            take(page[at:tag.start()])
         at = tag.end()
         name = (tag["name"] or "").lower()
         if not name:
@@ -122,43 +158,66 @@ def text_lines(page: str) -> list[tuple[str, int]]:
                 continue
         if name in _BLOCKS or name in _LEFT_OUT:
             close_line()
+            block, in_link = "" if tag["end"] else name, False
         elif name == "br":
-            parts.append(" ")
+            take(" ")
+        elif name == "a":
+            in_link = not tag["end"]
         if tag["end"]:
             if name in _ARTICLES and name in open_articles:
                 del open_articles[len(open_articles) - 1 - open_articles[::-1].index(name):]
-                article = article if open_articles else 0
+                if not open_articles:
+                    lines += _GAP
         elif name not in _VOID and (words := _side_words(name, tag["rest"])):
             side = [name]
-            if not article and not words.isdisjoint(_AROUND):
-                lines.append(("", 0))
+            if not open_articles and not words.isdisjoint(_AROUND):
+                lines += _GAP
         elif name in _ARTICLES:
             if not open_articles:
-                articles += 1
-                article = articles
+                lines += _GAP
             open_articles.append(name)
     if not side:
-        parts.append(page[at:])
+        take(page[at:])
     close_line()
     return lines
 
 
+def _plain(text: str) -> str:
+    return " ".join(html.unescape(text).split())
+
+
+def line_weight(line: Line) -> float:
+    """How much a line looks like prose, in characters: links don't count, and loose fragments without a sentence's end hardly do."""
+    if line.in_article and line.text:
+        return FULL_CHARS
+    chars = len(line.text) - line.linked
+    if chars <= line.linked:
+        return 0
+    if line.in_text_block:
+        return min(max(chars, TEXT_CHARS), FULL_CHARS)
+    return min(chars, FULL_CHARS) if chars >= FULL_CHARS or line.text.endswith(_SENTENCE_END) else chars / 8
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, joined by a line feed; empty for a page without text."""
     lines = text_lines(page or "")
-    chars = Counter()
-    for text, article in lines:
-        chars[article] += len(text) if article else 0
-    if largest := max(chars, key=chars.get, default=0):
-        return "\n".join(text for text, article in lines if article == largest)
-    lengths = [len(text) for text, _ in lines]
-    sums = [sum(lengths[i:i + WINDOW_LINES]) for i in range(len(lengths))]
-    surge = SURGE_CHARS if max(sums, default=0) >= SURGE_CHARS else 1
-    surges = [i for i, total in enumerate(sums) if lengths[i] and total >= surge]
-    if not surges:
-        return ""
-    end = next((i for i in range(surges[-1], len(lines)) if not lengths[i]), len(lines))  # the dive
-    return "\n".join(text for text, _ in lines[surges[0]:end] if text)
+    weights = [line_weight(line) for line in lines]
+    if any(line.in_article for line in lines):  # then text elsewhere has to be longer to count
+        weights = [weight if line.in_article else weight / 2 for line, weight in zip(lines, weights)]
+    sums = [sum(weights[i:i + WINDOW_LINES]) for i in range(len(weights))]
+    surge, dive = (share * max(sums, default=0) for share in (SURGE_SHARE, DIVE_SHARE))
+    kept: list[str] = []
+    stretch: list[str] = []  # lines since the last dive
+    surged = False
+    for line, weight, total in zip(lines, weights, sums):
+        if total <= dive:
+            kept += stretch if surged else []
+            stretch, surged = [], False
+        elif stretch or weight > dive:
+            surged |= total >= surge
+            if line.text:
+                stretch.append(line.text)
+    return "\n".join(kept + stretch if surged else kept)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
