@@ -253,3 +253,23 @@ def pca_project(df: DataFrame, cols: list[str], k: int = 2) -> DataFrame:
             expr = expr + (F.col(c) - F.lit(float(mean[i]))) * F.lit(float(comps[m, i]))
         proj[f"pc{m + 1}"] = expr
     return df.withColumns(proj)
+
+
+def label_check(baseline: DataFrame, scored: DataFrame) -> DataFrame:
+    """Each scored contact's segment beside the one that most baseline contacts with the same ten indicators have.
+
+    Both tables hold buckets and segments; only engaged rows count, and copies of
+    a scored row count once. Ties go to the first segment by name. The baseline is
+    counted per combination of indicators first, of which there are at most 84.
+    """
+    counts = (with_indicators(baseline.where(F.col("segment").isin(ENGAGED_SEGMENTS)))
+              .groupBy(*INDICATOR_NAMES, "segment").agg(F.count(F.lit(1)).alias("n")))
+    alike = counts.groupBy(*INDICATOR_NAMES).agg(
+        F.sum("n").alias("alike_contacts"),
+        F.min(F.struct((-F.col("n")).alias("order"), "segment"))["segment"].alias("expected_segment"),
+        F.map_from_entries(F.collect_list(F.struct("segment", "n"))).alias("by_segment"))
+    rows = with_indicators(scored.where(F.col("segment").isin(ENGAGED_SEGMENTS)).dropDuplicates(["contact_id", "execution_date"]))
+    return rows.join(F.broadcast(alike), INDICATOR_NAMES, "left").select(
+        "contact_id", "execution_date", "segment", "expected_segment",
+        F.coalesce("alike_contacts", F.lit(0)).cast("long").alias("alike_contacts"),
+        F.coalesce(F.try_element_at("by_segment", F.col("segment")), F.lit(0)).cast("long").alias("alike_in_segment"))

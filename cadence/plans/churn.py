@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from cadence.functions.dates import as_timestamp, model_version_label
 from cadence.functions.numeric import safe_ratio
-from cadence.operators import bgnbd, features, ledger as led, rfm as rfm_ops, spend, tenants
+from cadence.operators import bgnbd, features, ledger as led, priorities, repair, rfm as rfm_ops, spend, tenants
 from cadence.operators.common import broadcast_if_small
 from cadence.operators import drift
 from cadence.session import metrics_table, run_dir, shared_dir
 from cadence.sources import sinks, tables
 
 AS_OF = "2024-07-22"
+AS_OF_BEFORE = "2024-06-22"
 RUN_TS = "2024-07-22 06:00:00"
 CLOSED_AT = "2024-07-01 00:00:00"
 HORIZON_WEEKS = 12
@@ -68,6 +69,17 @@ def churn_data(spark: SparkSession, data_dir: str, as_of=AS_OF) -> ChurnData:
     return ChurnData(lines, tokens, on_list, closed, invoices, ledger, led.observation_end(ledger))
 
 
+def invoice_line_repair(spark: SparkSession, data_dir: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Write the invoice lines with countries, customers and bill dates repaired from their bills.
+
+    ``out_dir`` then holds the table under its usual name, so the churn jobs can
+    read it in place of the delivered one.
+    """
+    out = out_dir or run_dir(spark, "invoice_line_repair")
+    repaired = repair.repair_lines(tables.invoice_lines(spark, data_dir), as_of)
+    return sinks.write_table(repaired, tables.table_path(out, "invoice_lines"))
+
+
 # ---------------------------------------------------------------- ledger stages
 
 def invoice_totals(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -316,6 +328,28 @@ def customer_value_forecast(spark: SparkSession, data_dir: str, as_of=AS_OF, out
     return stored
 
 
+def churn_score_changes(spark: SparkSession, data_dir: str, as_of_before=AS_OF_BEFORE, as_of=AS_OF) -> DataFrame:
+    """Each customer's churn probability in two runs, and what the later one would be without refitting the model.
+
+    The step from the first to the middle value is the customer's own behaviour,
+    the step from there to the last is the new fit.
+    """
+    before, params_before, d_before = _fit(spark, data_dir, as_of_before)
+    now, params_now, d_now = _fit(spark, data_dir, as_of)
+    x, tx, T = (F.col(c).cast("double") for c in ("frequency", "recency", "tenure"))
+
+    def probability(params: bgnbd.BgNbdParams) -> Column:
+        return F.lit(1.0) - bgnbd.p_alive(x, tx, T, params)
+
+    changes = (before.select("customer_id", probability(params_before).alias("probability_before"))
+               .join(now.select("customer_id", probability(params_before).alias("probability_without_refit"),
+                                probability(params_now).alias("probability_now")), "customer_id", "full"))
+    stored = sinks.write_table(changes, f"{run_dir(spark, 'churn_score_changes')}/changes")
+    for kept in (before, now, d_before.ledger, d_now.ledger):
+        kept.unpersist()
+    return stored
+
+
 def churn_risk_by_country(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     scores, d = _scores(spark, data_dir, as_of)
     countries = d.ledger.select("customer_id", "country").distinct()
@@ -355,7 +389,7 @@ def churn_holdout_backtest(spark: SparkSession, data_dir: str, as_of=AS_OF,
             .select("customer_id", "predicted", F.coalesce("actual", F.lit(0)).cast("long").alias("actual")))
 
 
-def rfm_drift_between_runs(spark: SparkSession, data_dir: str, as_of_before="2024-06-22",
+def rfm_drift_between_runs(spark: SparkSession, data_dir: str, as_of_before=AS_OF_BEFORE,
                            as_of_after=AS_OF) -> DataFrame:
     """KL divergence of each repeat-buyer RFM feature between two runs."""
     def side(as_of, name):
@@ -381,6 +415,23 @@ def active_scored_customers(spark: SparkSession, data_dir: str, as_of=AS_OF) ->
                                           "probability_of_churn")
 
 
+def customer_priorities(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Which third of its country each active scored customer is in, by monthly sales and by churn probability.
+
+    The rows are stored first: both the limits between the thirds and the
+    priorities are taken from them.
+    """
+    scores, d = _scores(spark, data_dir, as_of)
+    rows = _report_rows(scores, d).join(
+        features.average_monthly_sales(d.ledger).select("customer_id", "avg_monthly_sale"), "customer_id", "left").select(
+        "country", "customer_id", "avg_monthly_sale", "probability_of_churn")
+    stored = sinks.write_table(rows, f"{run_dir(spark, 'customer_priorities')}/customers")
+    d.ledger.unpersist()
+    ranked = priorities.with_priorities(
+        stored, "country", {"avg_monthly_sale": "value_priority", "probability_of_churn": "risk_priority"})
+    return ranked.withColumn("priority_bucket", F.concat_ws("_", "value_priority", "risk_priority"))
+
+
 def build_report(scores: DataFrame, d: ChurnData, run_ts=RUN_TS) -> DataFrame:
     """Assemble the 32-column report from scores and ledger features."""
     rows = _report_rows(scores, d)

@@ -288,7 +288,31 @@ SELECT l.feed, l.country, CAST(count(*) AS BIGINT) AS rows,
 FROM invoice_lines l GROUP BY l.feed, l.country
 """
 
+INVOICE_LINE_REPAIR_SQL = """
+WITH cleaned AS (
+  SELECT *, nullif(translate(trim(country, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '') AS clean,
+         coalesce(bill_date <= DATE '2024-07-22', false) AS date_fits
+  FROM invoice_lines
+),
+filled AS (
+  SELECT *,
+    coalesce(clean, CASE WHEN min(clean) OVER bill = max(clean) OVER bill THEN min(clean) OVER bill END) AS new_country,
+    coalesce(customer_id, CASE WHEN min(customer_id) OVER bill = max(customer_id) OVER bill THEN min(customer_id) OVER bill END)
+      AS new_customer,
+    CASE WHEN date_fits THEN bill_date
+         ELSE coalesce(max(CASE WHEN date_fits THEN bill_date END) OVER bill, bill_date) END AS new_date
+  FROM cleaned WINDOW bill AS (PARTITION BY bill_number)
+)
+SELECT feed, new_country AS country, new_customer AS customer_id, source_customer_id, bill_number, new_date AS bill_date,
+       net_sales_amount, net_sales_units, loaded_at,
+       concat_ws(',', CASE WHEN new_country IS DISTINCT FROM country THEN 'country' END,
+                 CASE WHEN new_customer IS DISTINCT FROM customer_id THEN 'customer_id' END,
+                 CASE WHEN new_date IS DISTINCT FROM bill_date THEN 'bill_date' END) AS repaired
+FROM filled
+"""
+
 ORACLE_SQL = {
+    "invoice_line_repair": INVOICE_LINE_REPAIR_SQL,
     "invoice_totals": INVOICE_TOTALS_SQL,
     "rejected_invoices": REJECTED_INVOICES_SQL,
     "daily_ledger": DAILY_LEDGER_SQL,

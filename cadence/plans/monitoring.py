@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.dates import as_timestamp, period_label
-from cadence.functions.engagement import INDICATOR_NAMES, with_engagement_rates
+from cadence.functions.engagement import INDICATOR_NAMES, with_buckets, with_engagement_rates
 from cadence.operators import clusters, drift, segments
 from cadence.operators.common import broadcast_if_small
 from cadence.session import metrics_table, run_dir
@@ -121,6 +121,12 @@ def segment_model_retrain(spark: SparkSession, data_dir: str, out_dir: str | Non
     return clusters.assign_clusters(model, rows).select("contact_id", "segment", "cluster")
 
 
+def segment_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every engaged contact's segment beside the one that the training output gives to contacts like it."""
+    trained = segments.with_segment(with_buckets(baseline(spark, data_dir)))
+    return segments.label_check(trained, _prepared(spark, data_dir))
+
+
 def monitoring_batch_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest execution date, its greatest model version, period label, row counts."""
     scored = tables.engagement_scored(spark, data_dir)

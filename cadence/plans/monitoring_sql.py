@@ -308,7 +308,38 @@ SELECT feature, round_even(kl * 10000, 0) / 10000 AS kl_divergence, round_even(p
 FROM kl JOIN ksv USING (feature)
 """
 
+# Contacts with the same combination of buckets: those without a bucket and those whose bucket has no indicator are alike.
+_ALIKE = """
+  coalesce(CASE WHEN {e} = 0 THEN 0 WHEN {e} > 0 AND {e} <= 0.25 THEN 1 WHEN {e} > 0.25 AND {e} <= 0.5 THEN 2
+                WHEN {e} > 0.5 AND {e} <= 0.75 THEN 3 WHEN {e} > 0.75 AND {e} < 1 THEN 4 WHEN {e} = 1 THEN 5 END, -1) AS email,
+  coalesce(CASE WHEN learning_engagement = 0 THEN 0 WHEN learning_engagement > 0 AND learning_engagement <= 1 THEN 1 END, -1) AS learning,
+  coalesce(meeting_engagement > 0 AND meeting_engagement <= 1, false) AS meeting,
+  coalesce(event_engagement > 0 AND event_engagement <= 1, false) AS event
+""".format(e="email_engagement")
+
+SEGMENT_LABEL_CHECK_SQL = SCORED + """,
+trained AS (
+  SELECT CASE labels WHEN 0 THEN 'DIGITAL' WHEN 1 THEN 'NON_DIGITAL' WHEN 2 THEN 'PRO_KNOWLEDGE' WHEN 3 THEN 'SELECTIVELY_ENGAGED' END
+           AS segment, """ + _ALIKE + """ FROM engagement_train WHERE labels IN (0, 1, 2, 3)
+),
+counts AS (SELECT email, learning, meeting, event, segment, count(*) AS n FROM trained GROUP BY ALL),
+best AS (
+  SELECT email, learning, meeting, event, segment AS expected_segment, sum(n) OVER vector AS alike
+  FROM counts WINDOW vector AS (PARTITION BY email, learning, meeting, event)
+  QUALIFY row_number() OVER (PARTITION BY email, learning, meeting, event ORDER BY n DESC, segment) = 1
+),
+contacts AS (
+  SELECT DISTINCT contact_id, execution_date, segment, """ + _ALIKE + """ FROM s
+  WHERE segment IN ('DIGITAL', 'NON_DIGITAL', 'PRO_KNOWLEDGE', 'SELECTIVELY_ENGAGED')
+)
+SELECT c.contact_id, c.execution_date, c.segment, b.expected_segment, CAST(coalesce(b.alike, 0) AS BIGINT) AS alike_contacts,
+       CAST(coalesce(o.n, 0) AS BIGINT) AS alike_in_segment
+FROM contacts c LEFT JOIN best b USING (email, learning, meeting, event)
+LEFT JOIN counts o ON (o.email, o.learning, o.meeting, o.event, o.segment) = (c.email, c.learning, c.meeting, c.event, c.segment)
+"""
+
 ORACLE_SQL = {
+    "segment_label_check": SEGMENT_LABEL_CHECK_SQL,
     "engagement_rates": ENGAGEMENT_RATES_SQL,
     "engagement_buckets": ENGAGEMENT_BUCKETS_SQL,
     "segment_counts": SEGMENT_COUNTS_SQL,
