@@ -3,15 +3,12 @@
 Every rule holds some literal text. Of its whole tokens, the one that the fewest
 URLs contain becomes the rule's index entry. A URL's tokens fetch the rules
 entered under them, and only those run their regular expression. Everything is
-DataFrame functions; the rule list comes from the caller, so its size is known
-before it is broadcast.
+DataFrame functions. Rules are rows of a table, so lists of any length can be
+read from wherever they are kept; they are counted before they are broadcast.
 """
 
 from __future__ import annotations
 
-import re
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,38 +34,42 @@ UNWANTED_WORDS = ["ads", "track", "spam", "casino", "pills", "adult", "porn", "x
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-class Rule(NamedTuple):
-    """``pattern`` is matched against host and path; ``literal`` is text that every match contains as whole tokens.
+def site_rules(rules: DataFrame) -> DataFrame:
+    """Rules from rows of verdict, host and path: for the host and its subdomains, if the URL's path starts with ``path``.
 
-    ``named`` rules are reported by ``name`` and win over the others; among
-    equals the longer ``name`` wins, then the longer host.
+    A rule has a ``name``, a ``pattern`` for host and path, and a ``literal``: text
+    that every match contains as whole tokens. ``named`` rules are reported by name
+    and win over the others; among equals the longer name wins, then the longer host.
     """
-
-    name: str
-    verdict: str
-    pattern: str
-    literal: str
-    named: bool = True
-    host_length: int = 0
+    name = F.concat("host", "path")
+    return rules.select(
+        name.alias("name"), "verdict", F.concat(F.lit(r"^(?:[^/]*\.)?"), _quoted(name)).alias("pattern"),
+        F.concat("host", F.regexp_replace("path", r"[A-Za-z0-9]+\z", "")).alias("literal"),
+        F.lit(True).alias("named"), F.length("host").alias("host_length"))
 
 
-def site_rule(verdict: str, host: str, path: str) -> Rule:
-    """A rule for ``host`` and its subdomains whose URL paths start with ``path``."""
-    whole = path if path.endswith("/") else re.sub(r"[A-Za-z0-9]+\Z", "", path)
-    return Rule(host + path, verdict, rf"^(?:[^/]*\.)?{_quoted(host + path)}", f"{host}{whole}", True, len(host))
+def word_rules(words: DataFrame) -> DataFrame:
+    """Rules from rows of verdict and word: for URLs whose host holds the word between separators."""
+    word = F.col("word")
+    return words.select(
+        word.alias("name"), "verdict",
+        F.concat(F.lit("^(?:[^/]*[^a-z0-9/])?"), _quoted(word), F.lit("(?:[^a-z0-9]|$)")).alias("pattern"),
+        word.alias("literal"), F.lit(False).alias("named"), F.lit(0).alias("host_length"))
 
 
-def word_rule(word: str, verdict: str = BLOCK) -> Rule:
-    """A rule for URLs whose host holds ``word`` between separators."""
-    return Rule(word, verdict, rf"^(?:[^/]*[^a-z0-9/])?{_quoted(word)}(?:[^a-z0-9]|$)", word, False)
+def default_rules(spark: SparkSession) -> DataFrame:
+    """The standing rules for sites and unwanted words."""
+    sites = _rows(spark, ["verdict", "host", "path"], SITE_RULES)
+    return site_rules(sites).union(word_rules(_rows(spark, ["verdict", "word"], [(BLOCK, word) for word in UNWANTED_WORDS])))
 
 
-def default_rules() -> list[Rule]:
-    return [site_rule(*rule) for rule in SITE_RULES] + [word_rule(word) for word in UNWANTED_WORDS]
+def _rows(spark: SparkSession, names: list[str], rows: list[tuple[str, ...]]) -> DataFrame:
+    structs = [F.struct(*[F.lit(value).alias(name) for name, value in zip(names, row, strict=True)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
 
 
-def _quoted(text: str) -> str:
-    return re.sub(r"([^A-Za-z0-9/])", r"\\\1", text)
+def _quoted(text: Column) -> Column:
+    return F.regexp_replace(text, "([^A-Za-z0-9/])", r"\\$1")
 
 
 def url_host(url: Column) -> Column:
@@ -90,42 +91,33 @@ def _tokens(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda t: t != ""))
 
 
-def rule_table(spark: SparkSession, rules: list[Rule]) -> DataFrame:
-    """The rules as rows, with the array ``tokens`` of their literal tokens."""
-    if not rules:
-        return rule_table(spark, [Rule("-", ALLOW, "-", "a")]).where(F.lit(False))
-    if missing := [r.name for r in rules if not re.search("[A-Za-z0-9]", r.literal)]:
-        raise ValueError(f"rules without a literal token: {missing}")
-    rows = F.array(*[F.struct(*[F.lit(value).alias(field) for field, value in rule._asdict().items()])
-                     for rule in rules])
-    return spark.range(1).select(F.inline(rows)).withColumn("tokens", _tokens(F.col("literal")))
-
-
 def index_rules(rules: DataFrame, urls: DataFrame) -> DataFrame:
     """Give every rule its ``token``: the one of its literal tokens that the fewest ``urls`` contain."""
-    entries = rules.select("name", "pattern", F.explode("tokens").alias("token"))
-    wanted = entries.select("token").distinct()
+    no_token = F.raise_error(F.concat(F.lit("rule without a literal token: "), "name"))
+    tokens = _tokens(F.col("literal"))
+    entries = rules.select("name", "pattern", F.explode(F.when(F.size(tokens) > 0, tokens).otherwise(no_token)).alias("token"))
     counts = (urls.select(F.explode(_tokens(F.concat("host", "path"))).alias("token"))
-              .join(F.broadcast(wanted), "token").groupBy("token").agg(F.count(F.lit(1)).alias("n")))
+              .join(entries.select("token").distinct(), "token").groupBy("token").agg(F.count(F.lit(1)).alias("n")))
     rarest = (entries.join(counts, "token", "left").groupBy("name", "pattern")
               .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "token"))["token"].alias("token")))
-    return rules.drop("tokens", "literal").join(rarest, ["name", "pattern"])
+    return rules.drop("literal").join(rarest, ["name", "pattern"])
 
 
-def filter_urls(pages: DataFrame, rules: list[Rule], default: str = ALLOW) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
     """Judge every row of ``pages`` (page_id, url): page_id, url, host, path, rule, verdict.
 
+    ``rules`` come from ``site_rules`` and ``word_rules``; repeated ones count
+    once, and of equal rules with different verdicts the blocking one holds.
     ``rule`` is the deciding site rule, else null; then the unwanted-word rules
     decide, and ``default`` where none matches. Null URLs and URLs without
     ``://`` have an empty host and path and so match no rule. Repeated rows
     stay repeated, null ids stay null, other columns are left out, an empty
     table gives an empty one.
     """
-    spark = pages.sparkSession
     urls = pages.select("page_id", "url", F.coalesce(url_host(F.col("url")), F.lit("")).alias("host"),
                         F.coalesce(url_path(F.col("url")), F.lit("")).alias("path"))
-    index = index_rules(rule_table(spark, rules), urls)
-    if len(rules) <= BROADCAST_RULES:
+    index = index_rules(rules.distinct(), urls)
+    if rules.limit(BROADCAST_RULES + 1).count() <= BROADCAST_RULES:  # the index has a row per rule
         index = F.broadcast(index)
     # The empty token matches no rule, so each row of pages has exactly one row with it: the count of copies.
     tokens = F.array_union(F.array(F.lit("")), _tokens(F.concat("host", "path")))
@@ -146,4 +138,4 @@ def filter_urls(pages: DataFrame, rules: list[Rule], default: str = ALLOW) -> Da
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL, with the standing site rules and unwanted words."""
     pages = read_table(spark, data_dir, "pages", ["page_id", "url"])
-    return filter_urls(pages, default_rules()).select("page_id", "host", "path", "rule", "verdict", "url")
+    return filter_urls(pages, default_rules(spark)).select("page_id", "host", "path", "rule", "verdict", "url")
