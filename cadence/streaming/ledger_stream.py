@@ -12,12 +12,11 @@ double-counting lines.
   turns positive or not, a late line changes its date). A stateful operator
   per invoice (``applyInPandasWithState``, state = the invoice's current
   date, cents and units) emits ledger deltas: minus the old contribution,
-  plus the new one. The deltas go to an exactly-once file sink. A second
-  stateful operator per customer keeps that customer's ledger days (bounded
-  by the calendar, not by its line count), upserts the changed ledger rows
-  by key (a row whose invoice count drops to 0 is deleted) and merges the
-  customer's latest purchase date into a customer table, so each micro-batch
-  costs what changed, not the size of the tables.
+  plus the new one. The deltas go to an exactly-once file sink. A streaming
+  aggregation adds them up per country, customer and day, partly before the
+  shuffle, so that a customer with a large share of all lines is no bottleneck,
+  and each micro-batch upserts the days that changed (a day without invoices is
+  deleted). Customers' last purchase dates follow from the ledger.
 * Segment counts: a streaming count per (execution date, segment).
 """
 
@@ -33,6 +32,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cadence.functions.dates import as_date
 from cadence.operators import tenants
+from cadence.operators.common import broadcast_if_small
 from cadence.operators.segments import with_segment
 from cadence.streaming.upsert import KeyedTable
 
@@ -41,16 +41,16 @@ LEDGER_KEY = ["country", "customer_id", "bill_date"]
 EPOCH = dt.date(1970, 1, 1)
 
 
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 100) -> DataFrame:
     """Parquet files landed in the extract folders below ``folder`` as a
-    stream, oldest first, ``files_per_batch`` per micro-batch."""
+    stream, oldest first, at most ``files_per_batch`` per micro-batch."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(f"{folder}/*/*.parquet"))
 
 
 def clean_lines(lines: DataFrame, tokens: DataFrame, as_of) -> DataFrame:
     """Tenant filter (a stream-static semi join), closed months, invoice keys present."""
-    allowed = F.broadcast(tokens.select(F.col("tenant").alias("feed"), "country").distinct())
+    allowed = broadcast_if_small(tokens.select(F.col("tenant").alias("feed"), "country").distinct())
     return (lines.join(allowed, ["feed", "country"], "left_semi")
             .where(F.col("bill_date") < F.trunc(as_date(as_of), "month"))
             .where(F.col("customer_id").isNotNull() & F.col("bill_number").isNotNull()))
@@ -128,66 +128,9 @@ def ledger_delta_function():
     return ledger_deltas
 
 
-BOOK_STATE = T.StructType([
-    T.StructField("countries", T.ArrayType(T.StringType())), T.StructField("days", T.ArrayType(T.IntegerType())),
-    T.StructField("cents", T.ArrayType(T.LongType())), T.StructField("units", T.ArrayType(T.LongType())),
-    T.StructField("invoices", T.ArrayType(T.IntegerType())),
-])
-BOOK_OUTPUT = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("country", T.StringType()),
-    T.StructField("customer_id", T.LongType()), T.StructField("day", T.IntegerType()),
-    T.StructField("cents", T.LongType()), T.StructField("units", T.LongType()),
-    T.StructField("live", T.BooleanType()),
-])
-
-
-def customer_book_function():
-    """Per customer: its ledger days (country, day -> cents, units, invoices).
-
-    The state is bounded by days x countries, however many lines the
-    customer has. Each call folds in the new deltas and emits the changed
-    ledger rows (absolute values; ``live`` false once no invoice is left)
-    and one row with the customer's latest live day.
-    """
-    columns = [f.name for f in BOOK_OUTPUT.fields]
-
-    def step(key, batches, state):
-        (customer_id,) = key
-        book = {}
-        if state.exists:
-            for c, d, ce, u, n in zip(*state.get):
-                book[(c, int(d))] = [int(ce), int(u), int(n)]
-        touched = set()
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            sums = pdf.groupby(["country", "day"], as_index=False)[["cents", "units", "invoices"]].sum()
-            for c, d, ce, u, n in sums.itertuples(index=False):
-                entry = book.setdefault((c, int(d)), [0, 0, 0])
-                entry[0] += int(ce)
-                entry[1] += int(u)
-                entry[2] += int(n)
-                touched.add((c, int(d)))
-        rows = [("ledger", c, customer_id, d, book[(c, d)][0], book[(c, d)][1], book[(c, d)][2] > 0)
-                for c, d in sorted(touched)]
-        book = {k: v for k, v in book.items() if v[2] > 0}
-        last = max((d for _, d in book), default=None)
-        # Customer rows leave country, cents and units unused.
-        rows.append(("customer", "", customer_id, last, 0, 0, last is not None))
-        if book:
-            keys = sorted(book)
-            state.update(([c for c, _ in keys], [d for _, d in keys], [book[k][0] for k in keys],
-                          [book[k][1] for k in keys], [book[k][2] for k in keys]))
-        else:
-            state.remove()
-        yield pd.DataFrame(rows, columns=columns)
-
-    return step
-
-
 def ledger_stream(spark: SparkSession, source: str, schema: T.StructType, tenant_table: DataFrame,
-                  as_of, root: str) -> tuple[KeyedTable, KeyedTable]:
-    """Run (or resume) both ledger stages; returns (ledger table, customer table)."""
+                  as_of, root: str) -> KeyedTable:
+    """Run (or resume) both ledger stages; returns the ledger table."""
     lines = clean_lines(file_stream(spark, source, schema), tenants.tenant_tokens(tenant_table), as_of)
     prepared = lines.select(
         *INVOICE_KEY,
@@ -200,27 +143,23 @@ def ledger_stream(spark: SparkSession, source: str, schema: T.StructType, tenant
          f"{root}/_checkpoints/ledger_deltas")
 
     ledger = KeyedTable(spark, f"{root}/ledger", LEDGER_KEY, live="live")
-    customers = KeyedTable(spark, f"{root}/customers", ["customer_id"], live="live")
-    books = (spark.readStream.schema(DELTA_SCHEMA).parquet(f"{root}/ledger_deltas")
-             .groupBy("customer_id")
-             .applyInPandasWithState(customer_book_function(), BOOK_OUTPUT, BOOK_STATE, "update",
-                                     GroupStateTimeout.NoTimeout))
+    days = (spark.readStream.schema(DELTA_SCHEMA).parquet(f"{root}/ledger_deltas").groupBy("country", "customer_id", "day")
+            .agg(*[F.sum(name).alias(name) for name in ("cents", "units", "invoices")]))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        epoch = F.lit(EPOCH.isoformat()).cast("date")
-        ledger.upsert_batch(batch.where(F.col("kind") == "ledger").select(
-            "country", "customer_id", F.date_add(epoch, F.col("day")).alias("bill_date"),
+        ledger.upsert_batch(batch.select(
+            "country", "customer_id", F.date_add(F.lit(EPOCH.isoformat()).cast("date"), F.col("day")).alias("bill_date"),
             (F.col("cents").cast("decimal(38,0)") / 100).cast("decimal(28,2)").alias("net_sales_amount"),
-            F.col("units").alias("net_sales_units"), "live"), batch_id)
-        customers.upsert_batch(batch.where(F.col("kind") == "customer").select(
-            "customer_id", F.date_add(epoch, F.col("day")).alias("last_purchase_date"), "live"), batch_id)
-        batch.unpersist()
+            F.col("units").alias("net_sales_units"), (F.col("invoices") > 0).alias("live")), batch_id)
         ledger.maybe_compact(batch_id)
-        customers.maybe_compact(batch_id)
 
-    _run(books.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/_checkpoints/ledger")
-    return ledger, customers
+    _run(days.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/_checkpoints/ledger")
+    return ledger
+
+
+def last_purchases(ledger: KeyedTable) -> DataFrame:
+    """Every customer's last purchase date, from the ledger as it stands."""
+    return ledger.current().groupBy("customer_id").agg(F.max("bill_date").alias("last_purchase_date"))
 
 
 # ---------------------------------------------------------------- segment counts

@@ -92,11 +92,11 @@ def test_streaming_ledger_handles_late_and_repeated_lines(spark):
     land(spark, [("EU", "DE", 7, "S7", 1, D(2024, 1, 5), Decimal("-80.00"), -1, t0),
                  ("EU", "DE", 7, "S7", 2, D(2024, 1, 6), Decimal("10.00"), 1, t0),
                  ("EU", "DE", 8, "S8", 3, D(2024, 2, 9), Decimal("5.00"), None, t0)], source, 1)
-    ledger, customers = ledger_stream.ledger_stream(spark, source, schema, tenants, "2024-07-22", root)
+    ledger = ledger_stream.ledger_stream(spark, source, schema, tenants, "2024-07-22", root)
     rows = sorted(tuple(r) for r in ledger.current().select(
         "country", "customer_id", "bill_date", "net_sales_amount", "net_sales_units").collect())
     assert rows == [("DE", 7, D(2024, 1, 6), Decimal("20.00"), 2), ("DE", 8, D(2024, 2, 9), Decimal("25.00"), 2)]
-    last = {r["customer_id"]: r["last_purchase_date"] for r in customers.current().collect()}
+    last = {r["customer_id"]: r["last_purchase_date"] for r in ledger_stream.last_purchases(ledger).collect()}
     assert last == {7: D(2024, 1, 6), 8: D(2024, 2, 9)}
     totals = ledger_stream.invoice_totals_stream(spark, source, schema, tenants, "2024-07-22", root)
     got = {r["bill_number"]: r["net_sales_amount"] for r in totals.current().collect()}
