@@ -10,7 +10,7 @@ read back from storage.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -56,6 +56,12 @@ class ChurnData:
     ledger: DataFrame
     obs_end: Column
     source_ids: DataFrame | None = None
+    persisted: list[DataFrame] = field(default_factory=list)
+
+    def release(self) -> None:
+        """Free what the run persisted, once its results are written."""
+        for kept in self.persisted:
+            kept.unpersist()
 
 
 def churn_data(spark: SparkSession, data_dir: str, as_of=AS_OF) -> ChurnData:
@@ -271,12 +277,14 @@ def _fit(spark: SparkSession, data_dir: str, as_of) -> tuple[DataFrame, bgnbd.Bg
                   led.observation_end(kept))
     rfm = rfm_ops.rfm_summary(d.ledger, d.obs_end)
     elig = rfm_ops.eligible(rfm).persist()
+    d.persisted = [elig, kept]
     return elig, bgnbd.fit_bgnbd(elig), d
 
 
 def bgnbd_fit(spark: SparkSession, data_dir: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
     """Fit the four BG/NBD parameters and write the parameter row."""
-    _, params, _ = _fit(spark, data_dir, as_of)
+    _, params, d = _fit(spark, data_dir, as_of)
+    d.release()
     out = out_dir or run_dir(spark, "bgnbd_fit")
     return sinks.write_table(bgnbd.params_frame(spark, params), f"{out}/params")
 
@@ -305,9 +313,10 @@ def _scores(spark: SparkSession, data_dir: str, as_of) -> tuple[DataFrame, Churn
 
 def score_churn(spark: SparkSession, data_dir: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
     """Fit the model on eligible customers, score them and write the scores table."""
-    scores, _ = _scores(spark, data_dir, as_of)
-    out = out_dir or run_dir(spark, "score_churn")
-    return sinks.write_table(scores, f"{out}/scores")
+    scores, d = _scores(spark, data_dir, as_of)
+    stored = sinks.write_table(scores, f"{out_dir or run_dir(spark, 'score_churn')}/scores")
+    d.release()
+    return stored
 
 
 def customer_value_forecast(spark: SparkSession, data_dir: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
@@ -323,8 +332,7 @@ def customer_value_forecast(spark: SparkSession, data_dir: str, as_of=AS_OF, out
     forecast = elig.select("customer_id", amount.alias("expected_amount_per_purchase_week"),
                            (amount * bgnbd.expected_purchases(x, tx, T, HORIZON_WEEKS, params)).alias("expected_sales_next_12weeks"))
     stored = sinks.write_table(forecast, f"{out_dir or run_dir(spark, 'customer_value_forecast')}/forecast")
-    elig.unpersist()
-    d.ledger.unpersist()
+    d.release()
     return stored
 
 
@@ -345,8 +353,8 @@ def churn_score_changes(spark: SparkSession, data_dir: str, as_of_before=AS_OF_B
                .join(now.select("customer_id", probability(params_before).alias("probability_without_refit"),
                                 probability(params_now).alias("probability_now")), "customer_id", "full"))
     stored = sinks.write_table(changes, f"{run_dir(spark, 'churn_score_changes')}/changes")
-    for kept in (before, now, d_before.ledger, d_now.ledger):
-        kept.unpersist()
+    d_before.release()
+    d_now.release()
     return stored
 
 
@@ -426,7 +434,7 @@ def customer_priorities(spark: SparkSession, data_dir: str, as_of=AS_OF) -> Data
         features.average_monthly_sales(d.ledger).select("customer_id", "avg_monthly_sale"), "customer_id", "left").select(
         "country", "customer_id", "avg_monthly_sale", "probability_of_churn")
     stored = sinks.write_table(rows, f"{run_dir(spark, 'customer_priorities')}/customers")
-    d.ledger.unpersist()
+    d.release()
     ranked = priorities.with_priorities(
         stored, "country", {"avg_monthly_sale": "value_priority", "probability_of_churn": "risk_priority"})
     return ranked.withColumn("priority_bucket", F.concat_ws("_", "value_priority", "risk_priority"))
@@ -462,8 +470,9 @@ def churn_report(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts=RUN_TS,
                  out_dir: str | None = None) -> DataFrame:
     """Write the weekly 32-column churn report and return it."""
     scores, d = _scores(spark, data_dir, as_of)
-    out = out_dir or run_dir(spark, "churn_report")
-    return sinks.write_table(build_report(scores, d, run_ts), f"{out}/report")
+    stored = sinks.write_table(build_report(scores, d, run_ts), f"{out_dir or run_dir(spark, 'churn_report')}/report")
+    d.release()
+    return stored
 
 
 def tenant_routing(spark: SparkSession, data_dir: str) -> DataFrame:
