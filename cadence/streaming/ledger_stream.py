@@ -9,36 +9,29 @@ double-counting lines.
 * Invoice totals: a streaming aggregation per (country, customer, bill) in
   update mode; each micro-batch upserts the new totals by key.
 * Daily ledger: an invoice can move in and out of the ledger (its total
-  turns positive or not, a late line changes its date). A stateful operator
-  per invoice (``applyInPandasWithState``, state = the invoice's current
-  date, cents and units) emits ledger deltas: minus the old contribution,
-  plus the new one. The deltas go to an exactly-once file sink. A streaming
-  aggregation adds them up per country, customer and day, partly before the
-  shuffle, so that a customer with a large share of all lines is no bottleneck,
-  and each micro-batch upserts the days that changed (a day without invoices is
-  deleted). Customers' last purchase dates follow from the ledger.
+  turns positive or not, a late line changes its date). Each micro-batch adds up
+  its lines per invoice and records the touched invoices with their values before
+  and after. A streaming aggregation takes the old values off their days and adds
+  the new ones, partly before the shuffle, so that a customer with a large share
+  of all lines is no bottleneck, and upserts the days that changed (a day without
+  invoices is deleted). Customers' last purchase dates follow from the ledger.
 * Segment counts: a streaming count per (execution date, segment).
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cadence.functions.dates import as_date
 from cadence.operators import tenants
 from cadence.operators.common import broadcast_if_small
 from cadence.operators.segments import with_segment
-from cadence.streaming.upsert import KeyedTable
+from cadence.streaming.upsert import CHANGES, KeyedTable
 
 INVOICE_KEY = ["country", "customer_id", "bill_number"]
 LEDGER_KEY = ["country", "customer_id", "bill_date"]
-EPOCH = dt.date(1970, 1, 1)
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 100) -> DataFrame:
@@ -87,69 +80,51 @@ def invoice_totals_stream(spark: SparkSession, source: str, schema: T.StructType
 
 # ---------------------------------------------------------------- daily ledger
 
-DELTA_SCHEMA = T.StructType([
-    T.StructField("country", T.StringType()), T.StructField("customer_id", T.LongType()),
-    T.StructField("day", T.IntegerType()), T.StructField("cents", T.LongType()),
-    T.StructField("units", T.LongType()), T.StructField("invoices", T.IntegerType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("day", T.IntegerType()), T.StructField("cents", T.LongType()),
-    T.StructField("units", T.LongType()),
-])
-
-
-def ledger_delta_function():
-    """The per-invoice state function (built as a closure so that it ships
-    to the Python workers by value)."""
-    columns = [f.name for f in DELTA_SCHEMA.fields]
-
-    def ledger_deltas(key, batches, state):
-        """Fold an invoice's new lines into its state; emit the ledger change."""
-        country, customer_id, _ = key
-        if state.exists:
-            old_day, old_cents, old_units = state.get
-        else:
-            old_day, old_cents, old_units = None, 0, 0
-        day, cents, units = old_day, old_cents, old_units
-        for pdf in batches:
-            if len(pdf):
-                top = int(pdf["day"].max())
-                day = top if day is None else max(day, top)
-                cents += int(pdf["cents"].fillna(0).sum())
-                units += int(pdf["units"].fillna(0).sum())
-        state.update((day, cents, units))
-        rows = []
-        if old_day is not None and old_cents > 0:
-            rows.append((country, customer_id, old_day, -old_cents, -old_units, -1))
-        if cents > 0:
-            rows.append((country, customer_id, day, cents, units, 1))
-        yield pd.DataFrame(rows, columns=columns)
-
-    return ledger_deltas
+INVOICE_CHANGE = ("country string, customer_id long, bill_number long, bill_date date, cents long, units long, "
+                  "old_date date, old_cents long, old_units long")
+
+
+def invoice_changes(lines: DataFrame, invoices: KeyedTable, batch_id: int) -> DataFrame:
+    """The invoices that ``lines`` add to: latest date, cents and units, with and without these lines."""
+    new = lines.groupBy(*INVOICE_KEY).agg(
+        F.max("bill_date").alias("bill_date"), F.coalesce(F.sum((F.col("net_sales_amount") * 100).cast("long")), F.lit(0)).alias("cents"),
+        F.coalesce(F.sum("net_sales_units"), F.lit(0)).alias("units"), F.lit(True).alias("new"))
+    if batch_id == 0:
+        both = new
+    else:
+        both = new.unionByName(invoices.current(before=batch_id).select(*new.columns[:-1], F.lit(False).alias("new")))
+    earlier = F.when(~F.col("new"), F.struct("bill_date", "cents", "units"))
+    return (both.groupBy(*INVOICE_KEY)
+            .agg(F.max("bill_date").alias("bill_date"), F.sum("cents").alias("cents"), F.sum("units").alias("units"),
+                 F.max(earlier).alias("old"), F.max("new").alias("new"))
+            .where("new").select(*INVOICE_KEY, "bill_date", "cents", "units", F.col("old.bill_date").alias("old_date"),
+                                 F.col("old.cents").alias("old_cents"), F.col("old.units").alias("old_units")))
 
 
 def ledger_stream(spark: SparkSession, source: str, schema: T.StructType, tenant_table: DataFrame,
                   as_of, root: str) -> KeyedTable:
     """Run (or resume) both ledger stages; returns the ledger table."""
-    lines = clean_lines(file_stream(spark, source, schema), tenants.tenant_tokens(tenant_table), as_of)
-    prepared = lines.select(
-        *INVOICE_KEY,
-        F.datediff("bill_date", F.lit(EPOCH.isoformat()).cast("date")).alias("day"),
-        (F.col("net_sales_amount") * 100).cast("long").alias("cents"),
-        F.col("net_sales_units").alias("units"))
-    deltas = prepared.groupBy(*INVOICE_KEY).applyInPandasWithState(
-        ledger_delta_function(), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    _run(deltas.writeStream.format("parquet").outputMode("append").option("path", f"{root}/ledger_deltas"),
-         f"{root}/_checkpoints/ledger_deltas")
+    # Each micro-batch reads the invoices so far, so it takes many files at once.
+    lines = clean_lines(file_stream(spark, source, schema, files_per_batch=1000), tenants.tenant_tokens(tenant_table), as_of)
+    invoices = KeyedTable(spark, f"{root}/ledger_invoices", INVOICE_KEY, schema=INVOICE_CHANGE)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        invoices.upsert_batch(invoice_changes(batch, invoices, batch_id), batch_id)
+        invoices.maybe_compact(batch_id)
+
+    _run(lines.writeStream.foreachBatch(fold), f"{root}/_checkpoints/ledger_invoices")
 
     ledger = KeyedTable(spark, f"{root}/ledger", LEDGER_KEY, live="live")
-    days = (spark.readStream.schema(DELTA_SCHEMA).parquet(f"{root}/ledger_deltas").groupBy("country", "customer_id", "day")
-            .agg(*[F.sum(name).alias(name) for name in ("cents", "units", "invoices")]))
+    changes = spark.readStream.schema(INVOICE_CHANGE).parquet(f"{root}/ledger_invoices/part={CHANGES}/*/*.parquet")
+    before = F.struct(F.col("old_date").alias("bill_date"), (-F.col("old_cents")).alias("cents"), (-F.col("old_units")).alias("units"),
+                      F.lit(-1).alias("invoices"))
+    after = F.struct("bill_date", "cents", "units", F.lit(1).alias("invoices"))
+    days = (changes.select("country", "customer_id", F.inline(F.array(before, after))).where(F.col("cents") * F.col("invoices") > 0)
+            .groupBy(*LEDGER_KEY).agg(*[F.sum(name).alias(name) for name in ("cents", "units", "invoices")]))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         ledger.upsert_batch(batch.select(
-            "country", "customer_id", F.date_add(F.lit(EPOCH.isoformat()).cast("date"), F.col("day")).alias("bill_date"),
-            (F.col("cents").cast("decimal(38,0)") / 100).cast("decimal(28,2)").alias("net_sales_amount"),
+            *LEDGER_KEY, (F.col("cents").cast("decimal(38,0)") / 100).cast("decimal(28,2)").alias("net_sales_amount"),
             F.col("units").alias("net_sales_units"), (F.col("invoices") > 0).alias("live")), batch_id)
         ledger.maybe_compact(batch_id)
 

@@ -19,12 +19,16 @@ CHANGES, SNAPSHOT = "changes", "snapshot"
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], live: str | None = None):
-        """``live``: optional boolean column; rows whose latest value is false are deleted."""
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], live: str | None = None, schema: str | None = None):
+        """``live``: optional boolean column; rows whose latest value is false are deleted.
+
+        With a ``schema``, a table that has no rows yet can be read too.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
         self.live = live
+        self.schema = schema
 
     def upsert_batch(self, rows: DataFrame, batch_id: int, part: str = CHANGES) -> None:
         """Record the absolute values of the keys in ``rows`` as of ``batch_id``."""
@@ -35,9 +39,14 @@ class KeyedTable:
         if (batch_id + 1) % every == 0:
             self.compact(batch_id)
 
-    def current(self) -> DataFrame:
-        """Latest row per key (deleted keys left out)."""
-        data = self.spark.read.parquet(self.root)
+    def current(self, before: int | None = None) -> DataFrame:
+        """Latest row per key (deleted keys left out), as it was ``before`` a batch if one is given."""
+        reader = self.spark.read
+        if self.schema:
+            reader = reader.schema(f"{self.schema}, part string, batch_id int")
+        data = reader.parquet(self.root)
+        if before is not None:
+            data = data.where(F.col("batch_id") < before)
         last = data.where(F.col("part") == SNAPSHOT).agg(F.max("batch_id")).first()[0]
         if last is not None:
             data = data.where(((F.col("part") == SNAPSHOT) & (F.col("batch_id") == last))

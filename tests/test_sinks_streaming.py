@@ -111,3 +111,13 @@ def test_compaction_at_a_regular_batch_keeps_every_key(spark):
     table.compact(1)
     table.upsert_batch(spark.createDataFrame([("c", 4, True), ("a", 0, False)], schema), 2)
     assert sorted(tuple(r) for r in table.current().collect()) == [("b", 3), ("c", 4)]
+
+
+def test_a_replayed_batch_sees_the_invoices_as_they_were_before_it(spark):
+    invoices = KeyedTable(spark, run_dir(spark, "test_replay"), ledger_stream.INVOICE_KEY, schema=ledger_stream.INVOICE_CHANGE)
+    schema = "country string, customer_id long, bill_number long, bill_date date, net_sales_amount decimal(18,2), net_sales_units long"
+    # Made-up lines: the second batch is stored, fails before it is committed and runs again.
+    for batch_id, amount in ((0, "5.00"), (1, "-7.00"), (1, "-7.00")):
+        lines = spark.createDataFrame([("DE", 1, 1, D(2024, 1, 5 + batch_id), Decimal(amount), None)], schema)
+        invoices.upsert_batch(ledger_stream.invoice_changes(lines, invoices, batch_id), batch_id)
+    assert [tuple(r) for r in invoices.current().collect()] == [("DE", 1, 1, D(2024, 1, 6), -200, 0, D(2024, 1, 5), 500, 0)]
