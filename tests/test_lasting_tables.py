@@ -1,5 +1,7 @@
 """Tables that grow between runs."""
 
+import os
+
 from cadence.plans import churn
 from cadence.plans.publish import read_published
 from cadence.session import run_dir
@@ -16,9 +18,11 @@ def test_files_that_land_later_are_read(spark):
 
 
 def test_every_publishing_run_adds_to_the_same_tables(spark, data_dirs):
+    root = churn.tenant_tables(spark)
+    earlier = read_published(spark, root).count() if os.path.isdir(root) else 0  # other tests publish there too
     runs = [churn.churn_report_publish(spark, f"{data_dirs}/sf0.001").count() for _ in range(2)]
-    stored = read_published(spark, churn.tenant_tables(spark))
-    assert runs[0] == runs[1] > 0 and stored.count() == sum(runs)
+    stored = read_published(spark, root)
+    assert runs[0] == runs[1] > 0 and stored.count() == earlier + sum(runs)
 
 
 def test_report_rows_are_counted_without_a_fit(spark, data_dirs):
