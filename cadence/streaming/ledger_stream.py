@@ -11,10 +11,11 @@ double-counting lines.
 * Daily ledger: an invoice can move in and out of the ledger (its total
   turns positive or not, a late line changes its date). Each micro-batch adds up
   its lines per invoice and records the touched invoices with their values before
-  and after. A streaming aggregation takes the old values off their days and adds
-  the new ones, partly before the shuffle, so that a customer with a large share
-  of all lines is no bottleneck, and upserts the days that changed (a day without
-  invoices is deleted). Customers' last purchase dates follow from the ledger.
+  and after. A second stream takes the old values off their days and adds the new
+  ones, partly before the shuffle, so that a customer with a large share of all
+  lines is no bottleneck. It stores what each day gains or loses, without looking
+  up the days so far; readers add it up (a day without invoices is deleted).
+  Customers' last purchase dates follow from the ledger.
 * Segment counts: a streaming count per (execution date, segment).
 """
 
@@ -28,7 +29,7 @@ from cadence.functions.dates import as_date
 from cadence.operators import tenants
 from cadence.operators.common import broadcast_if_small
 from cadence.operators.segments import with_segment
-from cadence.streaming.upsert import CHANGES, KeyedTable
+from cadence.streaming.upsert import CHANGES, KeyedTable, SummedTable
 
 INVOICE_KEY = ["country", "customer_id", "bill_number"]
 LEDGER_KEY = ["country", "customer_id", "bill_date"]
@@ -114,24 +115,27 @@ def ledger_stream(spark: SparkSession, source: str, schema: T.StructType, tenant
 
     _run(lines.writeStream.foreachBatch(fold), f"{root}/_checkpoints/ledger_invoices")
 
-    ledger = KeyedTable(spark, f"{root}/ledger", LEDGER_KEY, live="live")
+    ledger = SummedTable(spark, f"{root}/ledger", LEDGER_KEY, live="invoices")
     changes = spark.readStream.schema(INVOICE_CHANGE).parquet(f"{root}/ledger_invoices/part={CHANGES}/*/*.parquet")
-    before = F.struct(F.col("old_date").alias("bill_date"), (-F.col("old_cents")).alias("cents"), (-F.col("old_units")).alias("units"),
-                      F.lit(-1).alias("invoices"))
-    after = F.struct("bill_date", "cents", "units", F.lit(1).alias("invoices"))
-    days = (changes.select("country", "customer_id", F.inline(F.array(before, after))).where(F.col("cents") * F.col("invoices") > 0)
-            .groupBy(*LEDGER_KEY).agg(*[F.sum(name).alias(name) for name in ("cents", "units", "invoices")]))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        ledger.upsert_batch(batch.select(
-            *LEDGER_KEY, (F.col("cents").cast("decimal(38,0)") / 100).cast("decimal(28,2)").alias("net_sales_amount"),
-            F.col("units").alias("net_sales_units"), (F.col("invoices") > 0).alias("live")), batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        ledger.upsert_batch(day_changes(batch), batch_id)
         ledger.maybe_compact(batch_id)
 
-    _run(days.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/_checkpoints/ledger")
+    _run(changes.writeStream.foreachBatch(add), f"{root}/_checkpoints/ledger")
     return ledger
 
 
+def day_changes(invoices: DataFrame) -> DataFrame:
+    """What changed invoices add to the ledger's days and take off them; only positive invoices count."""
+    before = F.struct(F.col("old_date").alias("bill_date"), (-F.col("old_cents")).alias("cents"), (-F.col("old_units")).alias("units"),
+                      F.lit(-1).cast("long").alias("invoices"))
+    after = F.struct("bill_date", "cents", "units", F.lit(1).cast("long").alias("invoices"))
+    return (invoices.select("country", "customer_id", F.inline(F.array(before, after))).where(F.col("cents") * F.col("invoices") > 0)
+            .groupBy(*LEDGER_KEY).agg((F.sum("cents").cast("decimal(38,0)") / 100).cast("decimal(28,2)").alias("net_sales_amount"),
+                                      F.sum("units").alias("net_sales_units"), F.sum("invoices").alias("invoices")))
+
+
 def last_purchases(ledger: KeyedTable) -> DataFrame:
     """Every customer's last purchase date, from the ledger as it stands."""
     return ledger.current().groupBy("customer_id").agg(F.max("bill_date").alias("last_purchase_date"))

@@ -3,7 +3,8 @@
 Each micro-batch writes the new absolute values of the keys it touched to a
 partition of its own. A batch replayed after a failure replaces that partition
 (Spark's dynamic partition overwrite), so nothing is counted twice. Readers take,
-per key, the row of the latest batch. ``compact`` writes the current table as a
+per key, the row of the latest batch; in a ``SummedTable``, whose batches hold what
+they add to each key, they take the sums. ``compact`` writes the current table as a
 snapshot, from which later reads start, so that they stay proportional to the
 table, not to its history.
 """
@@ -51,7 +52,10 @@ class KeyedTable:
         if last is not None:
             data = data.where(((F.col("part") == SNAPSHOT) & (F.col("batch_id") == last))
                               | ((F.col("part") == CHANGES) & (F.col("batch_id") > last)))
-        values = [c for c in data.columns if c not in [*self.keys, "part", "batch_id"]]
+        return self.merged(data, [c for c in data.columns if c not in [*self.keys, "part", "batch_id"]])
+
+    def merged(self, data: DataFrame, values: list[str]) -> DataFrame:
+        """One row per key from the rows of all batches since the last snapshot."""
         latest = (data.groupBy(*self.keys)
                   .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
                   .select(*self.keys, "v.*"))
@@ -59,7 +63,23 @@ class KeyedTable:
 
     def compact(self, batch_id: int) -> None:
         """Write the current table as a snapshot at ``batch_id``, the latest batch."""
-        snapshot = self.current()
-        if self.live:
-            snapshot = snapshot.withColumn(self.live, F.lit(True))
-        self.upsert_batch(snapshot, batch_id, SNAPSHOT)
+        self.upsert_batch(self.snapshot(), batch_id, SNAPSHOT)
+
+    def snapshot(self) -> DataFrame:
+        """The current table with all stored columns."""
+        return self.current().withColumn(self.live, F.lit(True)) if self.live else self.current()
+
+
+class SummedTable(KeyedTable):
+    """A keyed table whose batches hold what they add to the numbers of each key.
+
+    A batch is written without reading the table, so its cost doesn't depend on the
+    table's size. ``live`` names a number: keys for which it sums to 0 are deleted.
+    """
+
+    def merged(self, data: DataFrame, values: list[str]) -> DataFrame:
+        sums = data.groupBy(*self.keys).agg(*[F.sum(name).cast(data.schema[name].dataType).alias(name) for name in values])
+        return sums.where(F.col(self.live) != 0) if self.live else sums
+
+    def snapshot(self) -> DataFrame:
+        return self.current()

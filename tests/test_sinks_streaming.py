@@ -9,7 +9,7 @@ from cadence.plans.publish import publish_report, read_published
 from cadence.session import run_dir
 from cadence.sources import sinks
 from cadence.streaming import ledger_stream
-from cadence.streaming.upsert import KeyedTable
+from cadence.streaming.upsert import KeyedTable, SummedTable
 
 D = dt.date
 LINE = ("feed string, country string, customer_id bigint, source_customer_id string, bill_number bigint, "
@@ -121,3 +121,16 @@ def test_a_replayed_batch_sees_the_invoices_as_they_were_before_it(spark):
         lines = spark.createDataFrame([("DE", 1, 1, D(2024, 1, 5 + batch_id), Decimal(amount), None)], schema)
         invoices.upsert_batch(ledger_stream.invoice_changes(lines, invoices, batch_id), batch_id)
     assert [tuple(r) for r in invoices.current().collect()] == [("DE", 1, 1, D(2024, 1, 6), -200, 0, D(2024, 1, 5), 500, 0)]
+
+
+def test_summed_table_adds_batches_up_and_counts_a_replayed_one_once(spark):
+    table = SummedTable(spark, run_dir(spark, "test_summed"), ["k"], live="n")
+    schema = "k string, amount decimal(28,2), n long"
+    table.upsert_batch(spark.createDataFrame([("a", Decimal("1.50"), 1), ("b", Decimal("2.00"), 1)], schema), 0)
+    for _ in range(2):  # the second batch is stored, fails before it is committed and runs again
+        table.upsert_batch(spark.createDataFrame([("a", Decimal("3.00"), 1), ("b", Decimal("-2.00"), -1)], schema), 1)
+    assert [tuple(r) for r in table.current().collect()] == [("a", Decimal("4.50"), 2)]
+    table.compact(1)
+    table.upsert_batch(spark.createDataFrame([("a", Decimal("-1.50"), -1), ("b", Decimal("5.00"), 1)], schema), 2)
+    assert sorted(tuple(r) for r in table.current().collect()) == [("a", Decimal("3.00"), 1), ("b", Decimal("5.00"), 1)]
+    assert table.current().schema["amount"].dataType.simpleString() == "decimal(28,2)"
