@@ -5,7 +5,8 @@ nested levels whose radii halve: a level's centres stay centres below, and every
 vector lies within the radius of one. Two trees are descended together. A pair of
 nodes is dropped if their distance exceeds the limit by more than both covering
 radii, and taken whole if even their farthest members are near enough; all others
-go on as pairs of their children, down to single vectors.
+go on as pairs of their children, down to single vectors. The centres of a level
+that still have pairs are measured by one matrix product for many of them.
 
 Equal vectors are one before anything is compared. Those of a label are dealt to
 the nearest of a few pivots, each pivot's share in blocks of bounded size, and the
@@ -42,8 +43,8 @@ LEAST_RADIUS = 1 / 32
 #: Room for rounding where a bound, not a cosine, decides.
 MARGIN = 1e-7
 
-#: Node pairs that are measured at once.
-STEP = 50_000
+#: Centres that are measured against another tree's at once.
+STEP = 128
 
 
 def unit_vectors(lists: pa.ListArray, size: int | None = None) -> np.ndarray:
@@ -65,6 +66,7 @@ class CoverTree:
 
     def __init__(self, vectors: np.ndarray, copies: np.ndarray) -> None:
         self.vectors = vectors
+        products = vectors @ vectors.T
         everything = np.arange(len(vectors))
         centres, near, radius = [np.array([0])], [np.zeros(len(vectors), np.int64)], 1.0
         while radius >= LEAST_RADIUS and len(centres[-1]) < len(vectors):
@@ -75,12 +77,12 @@ class CoverTree:
                 found.append(old)
             left = everything[own < 0]
             for at in found:
-                left = self._covered(int(at), left, own, radius)
+                left = self._covered(products[at], int(at), left, own, radius)
             while len(left):
                 at, left = int(left[0]), left[1:]
                 own[at] = at
                 found.append(at)
-                left = self._covered(at, left, own, radius)
+                left = self._covered(products[at], at, left, own, radius)
             centres.append(np.array(found))
             near.append(own)
             radius /= 2
@@ -90,39 +92,20 @@ class CoverTree:
         self.above = [everything]
         for own in reversed(near[:-1]):
             self.above.insert(0, own[self.above[0]])
-        self.radius, self.weight, self.children = [], [], []
-        for level, above in enumerate(self.above):
+        self.radius, self.weight = [], []
+        for above in self.above:
             far = np.zeros(len(vectors))
             np.maximum.at(far, above, np.sqrt(((vectors - vectors[above]) ** 2).sum(axis=1)))
             self.radius.append(far)
             self.weight.append(np.bincount(above, copies, len(vectors)).astype(np.int64))
-            if level + 1 < len(centres):
-                below = centres[level + 1]
-                parent = above[below]
-                order = np.argsort(parent, kind="stable")
-                counts = np.bincount(parent, minlength=len(vectors))
-                self.children.append((below[order], np.cumsum(counts) - counts, counts))
-
-    def _covered(self, centre: int, left: np.ndarray, own: np.ndarray, radius: float) -> np.ndarray:
-        """Give the centre all vectors of ``left`` within the radius; returns the others."""
-        inside = self.vectors[left] @ self.vectors[centre] >= 1 - radius ** 2 / 2
+
+    def _covered(self, products: np.ndarray, centre: int, left: np.ndarray, own: np.ndarray, radius: float) -> np.ndarray:
+        """Give the centre, whose ``products`` with all vectors are known, those of ``left`` within the radius; returns the others."""
+        inside = products[left] >= 1 - radius ** 2 / 2
         own[left[inside]] = centre
         return left[~inside]
 
 
-def _expanded(one: CoverTree, other: CoverTree, level: int, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of children of the node pairs (a, b), a bounded number at a time."""
-    below, start, count = one.children[level]
-    other_below, other_start, other_count = other.children[level]
-    pairs = count[a] * other_count[b]
-    ends = np.cumsum(pairs)
-    for first in range(0, int(ends[-1]) if len(ends) else 0, STEP):
-        at = np.arange(first, min(first + STEP, int(ends[-1])))
-        pair = np.searchsorted(ends, at, side="right")
-        at -= ends[pair] - pairs[pair]
-        yield (below[start[a[pair]] + at // other_count[b[pair]]], other_below[other_start[b[pair]] + at % other_count[b[pair]]])
-
-
 def linked(one: CoverTree, other: CoverTree, cosine: float) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
     """Links between two trees: how many copies each vector of either links with, and pairs (row, other row) that connect them all.
 
@@ -132,42 +115,43 @@ def linked(one: CoverTree, other: CoverTree, cosine: float) -> tuple[np.ndarray,
     depth = max(len(one.centres), len(other.centres))
     for tree in (one, other):  # the shallower tree repeats its last level
         while len(tree.centres) < depth:
-            every = tree.above[-1]
-            tree.centres.append(every)
-            tree.above.append(every)
+            tree.centres.append(tree.above[-1])
+            tree.above.append(tree.above[-1])
             tree.radius.append(tree.radius[-1])
             tree.weight.append(tree.weight[-1])
-            tree.children.append((every, every, np.ones(len(every), np.int64)))
     counts, other_counts = np.zeros(len(one.vectors), np.int64), np.zeros(len(other.vectors), np.int64)
     links: list[tuple[np.ndarray, np.ndarray]] = []
-    steps = iter([(np.array([0]), np.array([0]))])
+    going_on = np.zeros((len(one.vectors), len(other.vectors)), bool)  # pairs of centres whose children are compared
     for level in range(depth):
-        kept, last = [], level == depth - 1
-        whole, other_whole = np.zeros(len(one.vectors), np.int64), np.zeros(len(other.vectors), np.int64)
-        for a, b in steps:
-            products = np.einsum("ij,ij->i", one.vectors[a], other.vectors[b])
+        a, b, last = one.centres[level], other.centres[level], level == depth - 1
+        if level:  # centres below those that still have pairs
+            a = a[going_on.any(axis=1)[one.above[level - 1][a]]]
+            b = b[going_on.any(axis=0)[other.above[level - 1][b]]]
+        whole, other_whole, open_pairs = np.zeros(len(one.vectors), np.int64), np.zeros(len(other.vectors), np.int64), going_on
+        going_on = np.zeros_like(going_on)
+        for at in range(0, len(a), STEP):
+            rows = a[at:at + STEP]
+            pairs = open_pairs[one.above[level - 1][rows]][:, other.above[level - 1][b]] if level else np.True_
+            products = one.vectors[rows] @ other.vectors[b].T
             if last:
-                taken = products >= cosine
+                taken = pairs & (products >= cosine)
             else:
-                apart, reach = np.sqrt(np.maximum(2 - 2 * products, 0)), one.radius[level][a] + other.radius[level][b]
-                taken = apart + reach < limit - MARGIN
-                on = ~taken & (apart <= limit + reach + MARGIN)
-                kept.append((a[on], b[on]))
-            a, b = a[taken], b[taken]
-            np.add.at(whole, a, other.weight[level][b])
-            np.add.at(other_whole, b, one.weight[level][a])
-            links.append((a, b + shift))
-            if sum(len(a) for a, _ in links) > 1_000_000:
+                apart = np.sqrt(np.maximum(2 - 2 * products, 0))
+                reach = one.radius[level][rows][:, None] + other.radius[level][b]
+                taken = pairs & (apart + reach < limit - MARGIN)
+                going_on[np.ix_(rows, b)] = pairs & ~taken & (apart <= limit + reach + MARGIN)
+            near, other_near = np.nonzero(taken)
+            near, other_near = rows[near], b[other_near]
+            np.add.at(whole, near, other.weight[level][other_near])
+            np.add.at(other_whole, other_near, one.weight[level][near])
+            links.append((near, other_near + shift))
+            if sum(len(ends) for ends, _ in links) > 1_000_000:
                 links = [spanning_links(*map(np.concatenate, zip(*links, strict=True)))]
         counts += whole[one.above[level]]
         other_counts += other_whole[other.above[level]]
         for tree, sums, first in ((one, whole, 0), (other, other_whole, shift)):
             inside = np.flatnonzero(sums[tree.above[level]])  # all below a node that was taken whole are connected
             links.append((inside + first, tree.above[level][inside] + first))
-        if not kept:
-            break
-        if not last:
-            steps = _expanded(one, other, level, *map(np.concatenate, zip(*kept, strict=True)))
     return counts, other_counts, links
 
 

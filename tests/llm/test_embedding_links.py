@@ -1,6 +1,7 @@
 """Embedding links against all pairs."""
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -71,3 +72,20 @@ def test_traversal_drops_and_takes_whole_nodes(dims):
     counts, other_counts, _ = links.linked(one, other, 0.93)
     near = vectors[:700] @ vectors[700:].T >= 0.93
     assert np.array_equal(counts, near @ copies[700:]) and np.array_equal(other_counts, copies[:700] @ near)
+
+
+def test_vectors_without_groups_take_little_more_time_than_their_products():
+    vectors = np.random.default_rng(1).normal(size=(4096, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    one, other = (links.CoverTree(side, np.ones(2048, np.int64)) for side in (vectors[:2048], vectors[2048:]))
+
+    def least_time(work):
+        times = []
+        for _ in range(3):
+            start = time.process_time()
+            work()
+            times.append(time.process_time() - start)
+        return min(times)
+
+    products = least_time(lambda: [other.vectors @ row for row in one.vectors])
+    assert least_time(lambda: links.linked(one, other, 0.93)) < 12 * products
