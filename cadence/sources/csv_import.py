@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOADED, REJECTED = "loaded", "rejected"
+LOADED, REJECTED, TEXTLESS = "loaded", "rejected", "textless"
 
 #: How a value of each type is written; everything else is unreadable.
 PATTERNS = {
@@ -57,11 +57,12 @@ def exact_value(text: Column, kind: T.DataType) -> Column:
     return F.when(text.rlike(pattern), text.try_cast(kind))
 
 
-def csv_lines(spark: SparkSession, folder: str, name_part: str, columns: list[str]) -> DataFrame:
+def csv_lines(spark: SparkSession, folder: str, name_part: str, columns: list[str], textless: bool = False) -> DataFrame:
     """Lines of all CSV files below ``folder`` whose names contain ``name_part``: file, fields, line.
 
     ``fields`` holds the text of each column; an empty field is null, a quoted
-    empty one is empty text. ``line`` is the original text.
+    empty one is empty text. ``line`` is the original text. It is null for lines with
+    just as many fields as are read at most; ``textless`` gives these only, written anew.
     """
     # The reader keeps a line's text only if its fields don't match the schema, so the schema is made too wide.
     unused = [f"{'_'.join(columns)}_{i}" for i in range(UNUSED_COLUMNS)]
@@ -72,7 +73,10 @@ def csv_lines(spark: SparkSession, folder: str, name_part: str, columns: list[st
              .option("nullValue", uuid.uuid4().hex).option("emptyValue", "").option("recursiveFileLookup", True)
              .option("pathGlobFilter", f"*{name_part}*").csv(folder))
     fields = F.struct(*columns).alias("fields")
-    return lines.select(F.col("_metadata.file_path").alias("file"), fields, F.coalesce(line, F.to_csv(F.struct(*columns, *unused[1:]))).alias("line"))
+    file = F.col("_metadata.file_path").alias("file")
+    if textless:
+        return lines.where(F.col(line).isNull()).select(file, fields, F.to_csv(F.struct(*columns, *unused[1:])).alias("line"))
+    return lines.select(file, fields, F.col(line).alias("line"))  # the reader is slow at columns that a line doesn't have
 
 
 def import_csv(spark: SparkSession, folder: str, name_part: str, schema: T.StructType, target: str) -> CsvImport:
@@ -94,13 +98,18 @@ def import_csv(spark: SparkSession, folder: str, name_part: str, schema: T.Struc
     fits = whole
     for text, value in zip(fields, values, strict=True):
         fits = fits & (text.isNull() | value.isNotNull())
-    outcome = F.when(header & whole, F.lit("header")).when(fits, F.lit(LOADED)).otherwise(F.lit(REJECTED))
+    outcome = F.when(F.col("line").isNull(), F.lit(TEXTLESS)).when(header & whole, F.lit("header")).when(fits, F.lit(LOADED)).otherwise(F.lit(REJECTED))
     row = F.struct(*[value.alias(name) for value, name in zip(values, names, strict=True)])
     kept = F.col("outcome") == LOADED
     (lines.select("file", outcome.alias("outcome"), "line", row.alias("row"))
      .select("file", "outcome", F.when(kept, F.col("row")).alias("row"), F.when(~kept, F.col("line")).alias("line"))
      .write.partitionBy("outcome").parquet(f"{target}/lines"))
     stored = spark.read.parquet(f"{target}/lines")
+    if not stored.where(F.col("outcome") == TEXTLESS).isEmpty():
+        (csv_lines(spark, folder, name_part, names, textless=True)
+         .select("file", F.lit(REJECTED).alias("outcome"), F.lit(None).cast(stored.schema["row"].dataType).alias("row"), "line")
+         .write.mode("append").partitionBy("outcome").parquet(f"{target}/lines"))
+        stored = spark.read.parquet(f"{target}/lines").where(F.col("outcome") != TEXTLESS)
     files = stored.groupBy("file").agg(*[F.count_if(F.col("outcome") == o).alias(o) for o in ("header", LOADED, REJECTED)])
     files.write.parquet(f"{target}/files")
     files = spark.read.parquet(f"{target}/files")

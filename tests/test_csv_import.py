@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import types as T
 
-from cadence.sources.csv_import import import_csv
+from cadence.sources.csv_import import csv_lines, import_csv
 
 SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructField("amount", T.DecimalType(6, 2)), T.StructField("units", T.LongType()),
                        T.StructField("day", T.DateType()), T.StructField("at", T.TimestampNTZType())])
@@ -49,3 +49,22 @@ def test_a_file_with_other_columns_is_an_error(spark, tmp_path):
 def test_types_without_a_text_form_are_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="binary"):
         import_csv(spark, str(tmp_path), "", T.StructType([T.StructField("x", T.BinaryType())]), str(tmp_path / "out"))
+
+
+def test_lines_with_any_number_of_fields_too_many_keep_their_text(spark, tmp_path):
+    # Made-up lines with up to 52 fields too many, all of them empty but the first two and the last.
+    long = ["1,x" + "," * extra + "y" for extra in range(1, 53)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "orders.csv").write_text("\n".join(["id,name", "1,a", *long, "2,b"]) + "\n")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    done = import_csv(spark, str(tmp_path / "in"), "orders", schema, str(tmp_path / "out"))
+    assert sorted(map(tuple, done.rows.collect())) == [(1, "a"), (2, "b")]
+    assert sorted(r.line for r in done.rejected.collect()) == sorted(long)
+    assert [(r.loaded, r.rejected) for r in done.files.collect()] == [(2, 52)]
+
+
+def test_columns_that_lines_do_not_have_are_not_read(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text("id,name\n1,a\n")
+    lines = csv_lines(spark, str(tmp_path), "orders", ["id", "name"])
+    assert [r.line for r in lines.collect()] == ["id,name", "1,a"]
+    assert "id_name_1:" not in lines._jdf.queryExecution().executedPlan().toString().split("ReadSchema", 1)[1]
